@@ -32,14 +32,21 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     """Headerless typed scan. ``quoted=False`` disables quote handling entirely,
     so a quoted comma splits the field as in plain ``split`` based readers."""
     reader = spark.read.schema(schema).option("sep", sep).option("header", "false")
-    if quoted:
-        for key, value in CSV_ROUND_TRIP.items():
-            if key != "emptyValue":
-                reader = reader.option(key, value)
-        reader = reader.option("emptyValue", "")
-    else:
-        reader = reader.option("quote", "")
-    return reader.csv(path)
+    if not quoted:
+        return reader.option("quote", "").csv(path)
+    for key, value in CSV_ROUND_TRIP.items():
+        if key != "emptyValue":
+            reader = reader.option(key, value)
+    # The reader turns both an empty field and a quoted empty field into the
+    # null token; reading the quoted one as a marker keeps empty text apart.
+    df = reader.option("emptyValue", _EMPTY_MARK).csv(path)
+    return df.select(*[
+        (F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+         if isinstance(f.dataType, StringType) else F.col(f.name))
+        for f in schema.fields])
+
+
+_EMPTY_MARK = "\u0000"
 
 
 def read_accounts(spark: SparkSession, path: str) -> DataFrame:

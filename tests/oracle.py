@@ -24,13 +24,17 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) if abs(v) < 1e12 else float(f"{v:.{digits}e}")
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        if abs(v) < 1e-9:
+            return 0.0
+        return float(f"{v:.{digits + 4}g}")
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
+    if hasattr(v, "tzinfo") and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
     return v
 
 
