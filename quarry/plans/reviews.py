@@ -398,6 +398,12 @@ def city_month_stars(spark: SparkSession, tables: str) -> DataFrame:
     return city_month_averages(rows)
 
 
+def city_month_pivot_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean review rating per business city with one column per review month."""
+    review, business = _load(spark, tables, "reviews", "businesses")
+    return city_month_pivot(city_month_rows(review, business), compact=True)
+
+
 def reviews_by_word_length(spark: SparkSession, tables: str) -> DataFrame:
     """Reviews by known users ordered by mean word length, longest first."""
     review, users = _load(spark, tables, "reviews", "reviewers")

@@ -114,3 +114,15 @@ def test_share_hand_worked(spark):
 def test_whole_review_jobs_write_every_output(spark, sf01, name):
     rows = {r.output: r.rows for r in getattr(reviews, name)(spark, sf01).collect()}
     assert len(rows) >= 4 and all(v > 0 for v in rows.values())
+
+
+def test_city_month_pivot_agrees_with_city_month_averages(spark, sf01):
+    pivot = reviews.city_month_pivot_table(spark, sf01).collect()
+    flat = {(r.city, r.month): r.avg_stars for r in reviews.city_month_stars(spark, sf01).collect()}
+    cells = {}
+    for row in pivot:
+        for month, value in row.asDict().items():
+            if month != "city" and value is not None:
+                cells[(row.city, month)] = value
+    assert cells.keys() == flat.keys()
+    assert all(math.isclose(cells[k], flat[k]) for k in flat)
