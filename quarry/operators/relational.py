@@ -57,6 +57,21 @@ def top_k_per_group(df: DataFrame, partition: list, order: list[Column], k: int,
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Repartition when ``df`` has fewer partitions than the cluster has cores.
+
+    CPU-heavy per-row work (tokenizing, sorting word lengths) right after a
+    scan of a few large row groups would otherwise run on a few cores. Rows
+    are placed by a hash of their content: deterministic on retries, and
+    without the local sort a round-robin repartition needs for that. Large
+    inputs already arrive in many splits, so for them this adds no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, F.xxhash64(*df.columns))
+    return df
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
                       ) -> tuple[DataFrame, bool]:
     """Broadcast ``df`` only when a count proves it holds at most ``max_rows`` rows.

@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from quarry.functions.columns import date_part
 from quarry.functions.text import mean_word_length, median_word_length
 from quarry.operators import tfidf as tf
+from quarry.operators.relational import spread
 from quarry.session import new_output_dir, read_table
 from quarry.sources.json import sql_over_views
 from quarry.sources.sinks import write_json
@@ -217,7 +218,8 @@ def guarded_corr(x: str, y: str) -> Column:
 
 def word_length_correlations(review: DataFrame) -> DataFrame:
     """``corr_avg, corr_median``: correlation of useful votes with word-length measures."""
-    measured = with_word_lengths(review.where(F.col("text").isNotNull()))
+    rows = spread(review.select("useful", "text").where(F.col("text").isNotNull()))
+    measured = with_word_lengths(rows)
     return measured.agg(guarded_corr("useful", "avg_word_length").alias("corr_avg"),
                         guarded_corr("useful", "median_word_length").alias("corr_median"))
 
@@ -307,7 +309,7 @@ def distinct_reviewers_per_city(review: DataFrame, business: DataFrame, lg_k: in
 
 def word_length_quantiles(review: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of mean word length per rating."""
-    rows = review.where(F.col("text").isNotNull()).select(
+    rows = spread(review.select("stars", "text").where(F.col("text").isNotNull())).select(
         "stars", mean_word_length("text").alias("m"))
     q = F.percentile_approx("m", [0.5, 0.9], accuracy)
     return rows.groupBy("stars").agg(q.alias("q")).select(
@@ -407,7 +409,8 @@ def city_month_pivot_table(spark: SparkSession, tables: str) -> DataFrame:
 def reviews_by_word_length(spark: SparkSession, tables: str) -> DataFrame:
     """Reviews by known users ordered by mean word length, longest first."""
     review, users = _load(spark, tables, "reviews", "reviewers")
-    known = review.join(keys_of(users, "user_id"), "user_id", "left_semi")
+    known = review.select("review_id", "user_id", "text") \
+        .join(keys_of(users, "user_id"), "user_id", "left_semi")
     return (known.select("review_id", "user_id", mean_word_length("text").alias("avg_word_length"))
             .orderBy(F.col("avg_word_length").desc_nulls_last()))
 
@@ -415,8 +418,9 @@ def reviews_by_word_length(spark: SparkSession, tables: str) -> DataFrame:
 def review_word_lengths(spark: SparkSession, tables: str) -> DataFrame:
     """Mean and median word length of every review."""
     (review,) = _load(spark, tables, "reviews")
-    return with_word_lengths(review).select("review_id", "useful", "avg_word_length",
-                                            "median_word_length")
+    rows = spread(review.select("review_id", "useful", "text"))
+    return with_word_lengths(rows).select("review_id", "useful", "avg_word_length",
+                                          "median_word_length")
 
 
 def word_length_correlation(spark: SparkSession, tables: str) -> DataFrame:
@@ -491,7 +495,8 @@ def approx_word_length_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 def business_top_review_terms(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """The k most distinctive words of each business's reviews by TF-IDF."""
     (review,) = _load(spark, tables, "reviews")
-    scores = tf.tfidf(review, doc="business_id", text="text", join_lines=True)
+    scores = tf.tfidf(review.select("business_id", "text"), doc="business_id", text="text",
+                      join_lines=True)
     return tf.top_terms(scores, k).withColumnRenamed("doc", "business_id")
 
 
@@ -557,9 +562,10 @@ def review_dataframe_report_job(spark: SparkSession, tables: str, output_dir: st
                                                         "left_semi"),
         "takeout_menu_review_stars": takeout_menu_stars(review, business, photo),
         "city_month_rows": city_month_rows(review, business),
-        "corr_avg": word_length_correlations(review).select("corr_avg"),
-        "corr_median": word_length_correlations(review).select("corr_median"),
     }
+    correlations = word_length_correlations(review).checkpoint()
+    outputs["corr_avg"] = correlations.select("corr_avg")
+    outputs["corr_median"] = correlations.select("corr_median")
     counts = []
     for name, df in outputs.items():
         path = f"{output_dir}/{name}"
