@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import top_k
+from quarry.operators.relational import keep_keys, top_k
 
 
 # ------------------------------------------------------------ search
@@ -139,13 +139,37 @@ def bound_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
 
 
+def bound_edge_counts(vertices: DataFrame, edges: DataFrame, by: list[str],
+                      dst_type: str | None = None) -> DataFrame:
+    """Parallel edges counted per ``by`` (which holds ``src`` and ``dst``), both ends bound.
+
+    Edges are counted first, with map-side combining, and only the counts are
+    checked against the vertex set, so a hot vertex never ships raw edges.
+    With ``dst_type`` the target must be a vertex of that type.
+    """
+    counts = edges.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    targets = vertices if dst_type is None else vertices.where(F.col("type") == dst_type)
+    bound = keep_keys(counts, vertices.select(F.col("id").alias("src")), "src")
+    return keep_keys(bound, targets.select(F.col("id").alias("dst")), "dst")
+
+
 def company_reviews(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Bound ``reviewed`` edges whose target is a company: ``user, business, stars``."""
-    companies = vertices.where(F.col("type") == "company").select(F.col("id").alias("dst"))
-    users = vertices.select(F.col("id").alias("src")).distinct()
-    return (edges.where(F.col("relationship") == "reviewed")
-            .join(users, "src", "left_semi").join(companies.distinct(), "dst", "left_semi")
-            .select(F.col("src").alias("user"), F.col("dst").alias("business"), "stars"))
+    """``user, business, stars, a``: bound ``reviewed`` edges to companies, ``a`` parallel ones."""
+    reviewed = edges.where(F.col("relationship") == "reviewed")
+    counts = bound_edge_counts(vertices, reviewed, ["src", "dst", "stars"], dst_type="company")
+    return counts.select(F.col("src").alias("user"), F.col("dst").alias("business"), "stars",
+                         F.col("n").alias("a"))
+
+
+def friend_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``src, dst, n``: bound friend edges, ``n`` parallel ones."""
+    return bound_edge_counts(vertices, edges.where(F.col("relationship") == "friend"),
+                             ["src", "dst"])
+
+
+def links(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Distinct ``src, dst`` pairs joined by a bound edge of any kind."""
+    return bound_edge_counts(vertices, edges, ["src", "dst"]).select("src", "dst")
 
 
 # ------------------------------------------------------------ motifs
@@ -160,7 +184,7 @@ def cross_city_pair_counts(reviews: DataFrame, vertices: DataFrame) -> DataFrame
         F.col("id").alias("business"), "city")
     per_city = (reviews.where(F.col("stars") == 5).join(cities, "business")
                 .where(F.col("city").isNotNull())
-                .groupBy("user", "city").agg(F.count(F.lit(1)).alias("c")))
+                .groupBy("user", "city").agg(F.sum("a").alias("c")))
     per_user = per_city.groupBy("user").agg(F.sum("c").alias("t"), F.sum(F.col("c") * F.col("c"))
                                             .alias("q"))
     return (per_user.select(F.col("user").alias("user_id"),
@@ -168,7 +192,7 @@ def cross_city_pair_counts(reviews: DataFrame, vertices: DataFrame) -> DataFrame
             .where(F.col("count") > 0))
 
 
-def friend_disagreement_counts(reviews: DataFrame, friend_edges: DataFrame, low: int = 2,
+def friend_disagreement_counts(reviews: DataFrame, friends: DataFrame, low: int = 2,
                                high: int = 4) -> DataFrame:
     """Per business: (low review by u1, high review by u2, friend edge u1 to u2) matches.
 
@@ -177,12 +201,11 @@ def friend_disagreement_counts(reviews: DataFrame, friend_edges: DataFrame, low:
     joined on u1 first, so a popular business never pairs all its reviewers.
     """
     lows = (reviews.where(F.col("stars") <= low)
-            .groupBy(F.col("user").alias("u1"), "business").agg(F.count(F.lit(1)).alias("nl")))
+            .groupBy(F.col("user").alias("u1"), "business").agg(F.sum("a").alias("nl")))
     highs = (reviews.where(F.col("stars") >= high)
-             .groupBy(F.col("user").alias("u2"), "business").agg(F.count(F.lit(1)).alias("nh")))
-    friends = (friend_edges.groupBy(F.col("src").alias("u1"), F.col("dst").alias("u2"))
-               .agg(F.count(F.lit(1)).alias("nf")))
-    via = (friends.join(lows, "u1")
+             .groupBy(F.col("user").alias("u2"), "business").agg(F.sum("a").alias("nh")))
+    pairs = friends.select(F.col("src").alias("u1"), F.col("dst").alias("u2"), F.col("n").alias("nf"))
+    via = (pairs.join(lows, "u1")
            .groupBy("u2", "business").agg(F.sum(F.col("nf") * F.col("nl")).alias("w")))
     matched = via.join(highs, ["u2", "business"])
     return (matched.groupBy(F.col("business").alias("business_id"))
@@ -206,12 +229,13 @@ def _candidate_counts(candidates: DataFrame, a: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("a1") * F.col("a2")).alias("count")))
 
 
-def top_similar_pairs(reviews: DataFrame, links: DataFrame, k: int = 5,
+def top_similar_pairs(reviews: DataFrame, linked: DataFrame, k: int = 5,
                       include_self: bool = True, seed_users: int = 64) -> DataFrame:
     """Top-k ordered user pairs by equal ratings of the same company, without a link u1 to u2.
 
     ``count(u1, u2) = sum over (business, stars) of a(u1) * a(u2)``, where
-    ``a`` is the number of such review edges of a user. Exact, without
+    ``a`` is the number of such review edges of a user (the ``a`` column of
+    ``reviews``, as given by :func:`company_reviews`). Exact, without
     emitting every pair of a popular group:
 
     1. A threshold ``T`` no larger than the k-th best count comes from pairs
@@ -228,10 +252,9 @@ def top_similar_pairs(reviews: DataFrame, links: DataFrame, k: int = 5,
     3. Candidate pairs get exact counts; links are removed; the top k are taken
        with ties on ``u1``, then ``u2``.
     """
-    a = (reviews.groupBy("user", "business", "stars").agg(F.count(F.lit(1)).alias("a"))
-         .checkpoint())
+    a = reviews.select("user", "business", "stars", "a").checkpoint()
     sq = a.groupBy("user").agg(F.sum(F.col("a") * F.col("a")).alias("sq"))
-    link_pairs = links.select(F.col("src").alias("u1"), F.col("dst").alias("u2")).distinct()
+    link_pairs = linked.select(F.col("src").alias("u1"), F.col("dst").alias("u2")).distinct()
 
     def valid(pairs: DataFrame) -> DataFrame:
         kept = pairs.join(link_pairs, ["u1", "u2"], "left_anti")

@@ -57,6 +57,26 @@ def top_k_per_group(df: DataFrame, partition: list, order: list[Column], k: int,
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def keep_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Rows of an aggregated ``df`` whose ``on`` value occurs in ``keys``.
+
+    An inner join with the distinct keys has the meaning of a semi join, but
+    the optimizer does not move it below ``df``'s aggregation, so a hot key
+    is still combined map-side before any shuffle.
+    """
+    return df.join(keys.select(on).distinct(), on, "inner")
+
+
+def drop_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Rows of an aggregated ``df`` whose ``on`` value does not occur in ``keys``.
+
+    The anti join is written as an outer join with a null check so that it
+    stays above ``df``'s aggregation (see :func:`keep_keys`).
+    """
+    marked = keys.select(on).distinct().withColumn("_present", F.lit(True))
+    return df.join(marked, on, "left").where(F.col("_present").isNull()).drop("_present")
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Repartition when ``df`` has fewer partitions than the cluster has cores.
 

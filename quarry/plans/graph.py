@@ -158,12 +158,11 @@ def bfs_job(spark: SparkSession, input_path: str, output_dir: str, start: str =
 
 
 def _graph(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """Vertices and all edges (dangling ones included; consumers bind them)."""
     users = read_table(spark, tables, "reviewers")
     business = read_table(spark, tables, "businesses")
     review = read_table(spark, tables, "reviews")
-    vertices = g.graph_vertices(users, business)
-    edges = g.bound_edges(vertices, g.graph_edges(users, review))
-    return vertices, edges
+    return g.graph_vertices(users, business), g.graph_edges(users, review)
 
 
 # ------------------------------------------------------------ queries
@@ -196,7 +195,9 @@ def eva_popular_paths(vertices: DataFrame, edges: DataFrame, name: str = "Eva",
                       min_reviews: int = 10, max_hops: int = 10) -> DataFrame:
     """Shortest paths from vertices called ``name`` to companies with many reviews,
     over five-star review edges and friend edges."""
-    usable = edges.where((F.col("stars") == 5) | (F.col("relationship") == "friend"))
+    usable = g.bound_edge_counts(
+        vertices, edges.where((F.col("stars") == 5) | (F.col("relationship") == "friend")),
+        ["src", "dst"])
     sources = vertices.where(F.col("name") == name).select("id")
     targets = vertices.where((F.col("type") == "company")
                              & (F.col("review_count") >= min_reviews)).select("id")
@@ -238,22 +239,23 @@ def friend_disagreement_businesses(spark: SparkSession, tables: str, low: int =
                                    high: int = 4, k: int = 5) -> DataFrame:
     """Top businesses rated low by a user and high by a friend that user lists."""
     vertices, edges = _graph(spark, tables)
-    reviews = g.company_reviews(vertices, edges)
-    friends = edges.where(F.col("relationship") == "friend")
-    counts = g.friend_disagreement_counts(reviews, friends, low, high)
+    counts = g.friend_disagreement_counts(g.company_reviews(vertices, edges),
+                                          g.friend_counts(vertices, edges), low, high)
     return top_k(counts, [F.col("count").desc(), F.col("business_id")], k)
 
 
 def similar_non_friends(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """Top ordered user pairs by equal ratings of a business, no edge u1 to u2, self pairs kept."""
     vertices, edges = _graph(spark, tables)
-    return g.top_similar_pairs(g.company_reviews(vertices, edges), edges, k, include_self=True)
+    return g.top_similar_pairs(g.company_reviews(vertices, edges), g.links(vertices, edges), k,
+                               include_self=True)
 
 
 def friend_suggestions(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """Top ordered pairs of distinct, unlinked users who rate the same businesses alike."""
     vertices, edges = _graph(spark, tables)
-    return g.top_similar_pairs(g.company_reviews(vertices, edges), edges, k, include_self=False)
+    return g.top_similar_pairs(g.company_reviews(vertices, edges), g.links(vertices, edges), k,
+                               include_self=False)
 
 
 def review_graph_report_job(spark: SparkSession, tables: str, output_dir: str) -> DataFrame:
@@ -266,14 +268,15 @@ def review_graph_report_job(spark: SparkSession, tables: str, output_dir: str) -
     vertices, edges = _graph(spark, tables)
     vertices, edges = vertices.checkpoint(), edges.checkpoint()
     reviews = g.company_reviews(vertices, edges).checkpoint()
-    friends = edges.where(F.col("relationship") == "friend")
+    friends = g.friend_counts(vertices, edges)
     outputs = {
         "shortest_paths": eva_popular_paths(vertices, edges),
         "cross_city_five_star_users": top_k(g.cross_city_pair_counts(reviews, vertices),
                                             [F.col("count").desc(), F.col("user_id")], 5),
         "friend_disagreement_businesses": top_k(g.friend_disagreement_counts(reviews, friends),
                                                 [F.col("count").desc(), F.col("business_id")], 5),
-        "similar_non_friends": g.top_similar_pairs(reviews, edges, 5, include_self=True),
+        "similar_non_friends": g.top_similar_pairs(reviews, g.links(vertices, edges), 5,
+                                                   include_self=True),
     }
     counts = None
     for name, df in outputs.items():

@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from quarry.functions.columns import date_part
 from quarry.functions.text import mean_word_length, median_word_length
 from quarry.operators import tfidf as tf
-from quarry.operators.relational import spread
+from quarry.operators.relational import drop_keys, keep_keys, spread
 from quarry.session import new_output_dir, read_table
 from quarry.sources.json import sql_over_views
 from quarry.sources.sinks import write_json
@@ -190,8 +190,7 @@ def known_user_star_counts(review: DataFrame, users: DataFrame, stars: int = 5)
     Counting first shrinks reviews to one row per user; the existence check
     then joins on the same key the aggregate is partitioned by.
     """
-    counts = star_counts(review, stars)
-    return counts.join(keys_of(users, "user_id"), "user_id", "left_semi")
+    return keep_keys(star_counts(review, stars), users, "user_id")
 
 
 def with_share(counts: DataFrame, denominator: str = "stars") -> DataFrame:
@@ -266,11 +265,10 @@ def city_month_pivot(rows: DataFrame, months=None, compact: bool = False) -> Dat
 
 def takeout_menu_stars(review: DataFrame, business: DataFrame, photo: DataFrame) -> DataFrame:
     """Mean review rating of take-out businesses that have a ``menu`` photo."""
-    takeout = keys_of(business.where(is_takeout()), "business_id")
-    menu = keys_of(photo.where(F.col("label") == "menu"), "business_id")
+    takeout = business.where(is_takeout()).select("business_id")
+    menu = photo.where(F.col("label") == "menu").select("business_id")
     per_business = review.groupBy("business_id").agg(F.avg("stars").alias("avgstars"))
-    return per_business.join(takeout, "business_id", "left_semi") \
-                       .join(menu, "business_id", "left_semi")
+    return keep_keys(keep_keys(per_business, takeout, "business_id"), menu, "business_id")
 
 
 def takeout_own_stars(business: DataFrame, review: DataFrame, photo: DataFrame) -> DataFrame:
@@ -285,7 +283,7 @@ def dangling_references(review: DataFrame, users: DataFrame, business: DataFrame
     """Rows and distinct ids of reviews whose user or business is unknown, per kind."""
     def missing(key: str, dim: DataFrame, kind: str) -> DataFrame:
         per_key = review.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
-        lost = per_key.join(keys_of(dim, key), key, "left_anti")
+        lost = drop_keys(per_key, dim, key)
         return (lost.agg(F.sum("c").alias("n_rows"), F.count(F.lit(1)).alias("n_ids"))
                 .where(F.col("n_ids") > 0)
                 .select(F.lit(kind).alias("kind"), "n_rows", "n_ids"))
@@ -504,10 +502,10 @@ def business_top_review_terms(spark: SparkSession, tables: str, k: int = 5) -> D
 
 REVIEW_SQL_STATEMENTS = {
     "five_star_counts": """
-        SELECT r.user_id, r.stars, count(*) AS starcount
-        FROM reviews r LEFT SEMI JOIN (SELECT DISTINCT user_id FROM reviewers) u
-          ON r.user_id = u.user_id
-        WHERE r.stars = 5 GROUP BY r.user_id, r.stars""",
+        SELECT c.user_id, c.stars, c.starcount
+        FROM (SELECT user_id, stars, count(*) AS starcount FROM reviews WHERE stars = 5
+              GROUP BY user_id, stars) c
+        JOIN (SELECT DISTINCT user_id FROM reviewers) u ON c.user_id = u.user_id""",
     "five_star_share": """
         SELECT user_id, stars, starcount, t.total, starcount * 100.0 / t.total AS percent
         FROM five_star_counts, (SELECT sum(stars) AS total FROM five_star_counts) t""",
@@ -558,8 +556,7 @@ def review_dataframe_report_job(spark: SparkSession, tables: str, output_dir: st
     review, users, business, photo = _load(spark, tables, "reviews", "reviewers", "businesses",
                                            "photos")
     outputs = {
-        "five_star_counts": star_counts(review, 5).join(keys_of(users, "user_id"), "user_id",
-                                                        "left_semi"),
+        "five_star_counts": keep_keys(star_counts(review, 5), users, "user_id"),
         "takeout_menu_review_stars": takeout_menu_stars(review, business, photo),
         "city_month_rows": city_month_rows(review, business),
     }

@@ -66,15 +66,16 @@ def _property_graph(spark):
 def test_property_graph_hand_worked(spark):
     vertices, raw, edges = _property_graph(spark)
     assert vertices.count() == 5 and raw.count() == 7 and edges.count() == 6
-    paths = [r.vertices for r in graph.eva_popular_paths(vertices, edges).collect()]
+    paths = [r.vertices for r in graph.eva_popular_paths(vertices, raw).collect()]
     assert paths == [["u1", "u2", "b1"]]
-    reviews = g.company_reviews(vertices, edges)
+    reviews = g.company_reviews(vertices, raw)
     cross = {r.user_id: r["count"] for r in g.cross_city_pair_counts(reviews, vertices).collect()}
     assert cross == {"u2": 2}
-    friends = edges.where(F.col("relationship") == "friend")
+    friends = g.friend_counts(vertices, raw)
     dis = {r.business_id: r["count"] for r in g.friend_disagreement_counts(reviews, friends).collect()}
     assert dis == {"b1": 1}
-    top = {(r.u1, r.u2): r["count"] for r in g.top_similar_pairs(reviews, edges, 5).collect()}
+    top = {(r.u1, r.u2): r["count"] for r in
+           g.top_similar_pairs(reviews, g.links(vertices, raw), 5).collect()}
     assert top == {("u2", "u2"): 2, ("u1", "u1"): 1, ("u2", "u3"): 1, ("u3", "u2"): 1,
                    ("u3", "u3"): 1}
 
@@ -106,7 +107,8 @@ def test_top_similar_pairs_equals_brute_force(spark, seed, include_self):
         b = "hot" if rnd.random() < 0.33 else f"b{rnd.randrange(25)}"
         rows.append((rnd.choice(users[:10] if rnd.random() < 0.5 else users), b, rnd.randint(4, 5)))
     links = {(rnd.choice(users), rnd.choice(users)) for _ in range(60)}
-    reviews = spark.createDataFrame(rows, "user string, business string, stars long")
+    reviews = spark.createDataFrame(rows, "user string, business string, stars long") \
+        .groupBy("user", "business", "stars").agg(F.count(F.lit(1)).alias("a"))
     link_df = spark.createDataFrame(sorted(links), "src string, dst string")
     got = [(r.u1, r.u2, r["count"]) for r in
            g.top_similar_pairs(reviews, link_df, 5, include_self, seed_users=3).collect()]
