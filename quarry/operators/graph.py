@@ -15,33 +15,62 @@ from pyspark.sql import functions as F
 
 from quarry.operators.relational import keep_keys, top_k
 
+# Largest counted id set that a search broadcasts to every task.
+BROADCAST_IDS = 1_000_000
+
+
+def _sized(df: DataFrame, rows: int) -> DataFrame:
+    """Broadcast hint for a set whose row count is known to be at most the bound."""
+    return F.broadcast(df) if rows <= BROADCAST_IDS else df
+
 
 # ------------------------------------------------------------ search
 
-def search_levels(edges: DataFrame, sources: DataFrame, max_depth: int,
-                  stop_at: DataFrame | None = None) -> list[DataFrame]:
+def search_until(edges: DataFrame, sources: DataFrame, max_depth: int,
+                 stop_at: DataFrame | None = None) -> tuple[list[DataFrame], list[int], bool]:
     """Breadth-first levels from ``sources`` over directed ``edges(src, dst)``.
 
     Returns checkpointed DataFrames ``level[d]`` of the ids first reached at
-    ``d`` hops (``level[0]`` is the sources). Stops after ``max_depth`` hops,
-    when a level is empty, or, with ``stop_at``, after the first level that
-    holds one of its ids.
+    ``d`` hops (``level[0]`` is the sources), their row counts, and whether
+    the last level holds an id of ``stop_at``. Stops after ``max_depth`` hops, at an empty level,
+    or after the first level that reaches ``stop_at``. Each level costs one
+    checkpoint job and one small summary job; the summary's count proves the
+    size of the frontier and of the visited set, which are broadcast while
+    they stay under ``BROADCAST_IDS`` rows so the edges need no shuffle.
     """
     links = edges.select("src", "dst").distinct()
+    marks = None if stop_at is None else stop_at.select("id").distinct().withColumn("_hit", F.lit(1))
+
+    def summary(level: DataFrame) -> tuple[int, bool]:
+        if marks is None:
+            return level.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"], False
+        row = level.join(marks, "id", "left").agg(F.count(F.lit(1)).alias("n"),
+                                                  F.count("_hit").alias("h")).collect()[0]
+        return row["n"], row["h"] > 0
+
     levels = [sources.select("id").distinct().checkpoint()]
+    size, hit = summary(levels[0])
+    sizes = [size]
     visited = levels[0]
     for _ in range(max_depth):
-        if stop_at is not None and not levels[-1].join(stop_at, "id", "left_semi").isEmpty():
+        if hit or size == 0:
             break
-        frontier = levels[-1]
-        reached = (frontier.join(links, frontier["id"] == links["src"])
+        frontier = _sized(levels[-1], sizes[-1])
+        reached = (links.join(frontier, links["src"] == frontier["id"])
                    .select(F.col("dst").alias("id")).distinct())
-        new = reached.join(visited, "id", "left_anti").checkpoint()
-        if new.isEmpty():
+        new = reached.join(_sized(visited, sum(sizes)), "id", "left_anti").checkpoint()
+        size, hit = summary(new)
+        if size == 0:
             break
         levels.append(new)
+        sizes.append(size)
         visited = visited.unionByName(new)
-    return levels
+    return levels, sizes, hit
+
+
+def search_levels(edges: DataFrame, sources: DataFrame, max_depth: int) -> list[DataFrame]:
+    """Breadth-first levels from ``sources``; see :func:`search_until`."""
+    return search_until(edges, sources, max_depth)[0]
 
 
 def distances(levels: list[DataFrame]) -> DataFrame:
@@ -80,26 +109,27 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, targets: DataFrame,
     """
     links = edges.select("src", "dst").distinct().checkpoint()
     targets = targets.select("id").distinct()
-    levels = search_levels(links, sources, max_hops, stop_at=targets)
-    spark = edges.sparkSession
+    levels, sizes, hit = search_until(links, sources, max_hops, stop_at=targets)
+    if not hit:
+        return edges.sparkSession.createDataFrame(
+            [], "src string, dst string, hops int, vertices array<string>")
     last = len(levels) - 1
-    hits = levels[last].join(targets, "id", "left_semi").checkpoint()
-    if hits.isEmpty():
-        return spark.createDataFrame([], "src string, dst string, hops int, vertices array<string>")
     useful = [None] * (last + 1)
-    useful[last] = hits
+    useful[last] = levels[last].join(targets, "id", "left_semi")
     for i in range(last - 1, -1, -1):
-        nxt = useful[i + 1]
+        nxt = _sized(useful[i + 1], sizes[i + 1])
         step = links.join(nxt, links["dst"] == nxt["id"], "left_semi").select(
             F.col("src").alias("id"))
         useful[i] = levels[i].join(step, "id", "left_semi").checkpoint()
     paths = useful[0].select(F.col("id").alias("tip"), F.array("id").alias("vertices"))
     for i in range(1, last + 1):
-        layer = links.join(useful[i], links["dst"] == useful[i]["id"], "left_semi")
+        ends = _sized(useful[i], sizes[i])
+        layer = links.join(ends, links["dst"] == ends["id"], "left_semi")
         paths = (paths.join(layer, paths["tip"] == layer["src"])
                  .select(F.col("dst").alias("tip"),
-                         F.array_append("vertices", F.col("dst")).alias("vertices"))
-                 .checkpoint())
+                         F.array_append("vertices", F.col("dst")).alias("vertices")))
+        if i % 3 == 0:
+            paths = paths.checkpoint()
     return paths.select(F.get("vertices", 0).alias("src"), F.col("tip").alias("dst"),
                         F.lit(last).cast("int").alias("hops"), "vertices")
 
