@@ -242,6 +242,13 @@ def friend_disagreement_counts(reviews: DataFrame, friends: DataFrame, low: int
             .agg(F.sum(F.col("w") * F.col("nh")).alias("count")))
 
 
+def pairs_without_edge(pairs: DataFrame, linked: DataFrame, first: str = "u1",
+                       second: str = "u2") -> DataFrame:
+    """Pairs with no directed edge from the first to the second vertex."""
+    edges = linked.select(F.col("src").alias(first), F.col("dst").alias(second)).distinct()
+    return pairs.join(edges, [first, second], "left_anti")
+
+
 def _pair_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     """Exact ``u1, u2, count`` for all pairs of ``left`` x ``right`` users sharing groups."""
     a = left.select(F.col("user").alias("u1"), "business", "stars", F.col("a").alias("a1"))
@@ -284,10 +291,9 @@ def top_similar_pairs(reviews: DataFrame, linked: DataFrame, k: int = 5,
     """
     a = reviews.select("user", "business", "stars", "a").checkpoint()
     sq = a.groupBy("user").agg(F.sum(F.col("a") * F.col("a")).alias("sq"))
-    link_pairs = linked.select(F.col("src").alias("u1"), F.col("dst").alias("u2")).distinct()
 
     def valid(pairs: DataFrame) -> DataFrame:
-        kept = pairs.join(link_pairs, ["u1", "u2"], "left_anti")
+        kept = pairs_without_edge(pairs, linked)
         return kept if include_self else kept.where(F.col("u1") != F.col("u2"))
 
     seeds = top_k(sq, [F.col("sq").desc(), F.col("user")], seed_users).select("user")

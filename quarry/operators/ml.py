@@ -45,6 +45,11 @@ def labelled(df: DataFrame, income: str = "income") -> DataFrame:
     return df.withColumn("label", binary_label(income)).where(F.col("label").isNotNull())
 
 
+def split_by_label_pattern(df: DataFrame, label: str = "income") -> tuple[DataFrame, DataFrame]:
+    """``(positive, negative)``: rows whose label matches ``%+%``, and rows containing ``-``."""
+    return df.where(F.col(label).like("%+%")), df.where(F.col(label).contains("-"))
+
+
 def feature_columns(df: DataFrame, exclude=("income", "dataset")) -> tuple[list[str], list[str]]:
     """String feature columns then integer feature columns, each in table order."""
     strings = [f.name for f in df.schema.fields
@@ -227,6 +232,22 @@ def select_features(positions: list[int], features: str = "features",
     return VectorSlicer(inputCol=features, outputCol=out, indices=sorted(positions))
 
 
+def classify(train: DataFrame, test: DataFrame, classifier, strings: list[str],
+             integers: list[str], select: list[int] | None = None) -> DataFrame:
+    """Fits indexing, assembling, optional feature selection and ``classifier`` on
+    ``train`` (which needs a ``label`` column) and scores ``test``.
+
+    Test rows with string values unseen in training are dropped. Returns the
+    scored test rows with ``label`` and ``prediction``.
+    """
+    stages = [indexer(strings), assembler(strings, integers)]
+    if select is not None:
+        stages.append(select_features(select))
+        classifier = classifier.setFeaturesCol("selected")
+    model = Pipeline(stages=stages + [classifier]).fit(train)
+    return model.transform(test)
+
+
 def naive_bayes_parameters(model, spark) -> DataFrame:
     """``label, position, log_prior, log_prob`` of a fitted naive Bayes model."""
     pi = model.pi.toArray().tolist()

@@ -28,6 +28,25 @@ def filter_rows(df: DataFrame, predicate) -> DataFrame:
     return df.where(predicate)
 
 
+def filter_by_year(df: DataFrame, year: str, match: str = "contains",
+                   column: str = "last_transaction") -> DataFrame:
+    """Rows whose date text holds ``year``: anywhere (``"contains"``) or at
+    characters 7 to 10 (``"position"``). Null dates never match."""
+    from quarry.functions.text import year_at_position, year_in_text
+    if match == "contains":
+        return df.where(year_in_text(column, year))
+    if match == "position":
+        return df.where(year_at_position(column, year))
+    raise ValueError(f"unknown match {match!r}")
+
+
+def filter_by_attribute(df: DataFrame, key: str, value: str = "True",
+                        column: str = "attributes") -> DataFrame:
+    """Rows whose nested attribute ``key`` (a struct field or map key) equals ``value``;
+    rows without the attribute are dropped."""
+    return df.where(F.coalesce(F.col(column)[key] == value, F.lit(False)))
+
+
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Union by column name that keeps duplicates."""
     out = dfs[0]

@@ -105,6 +105,20 @@ def fuel_prices(features: DataFrame, store: str = "store", week: str = "week",
             .agg(F.max(price).alias("fuel_price")))
 
 
+def attach_fuel_price(sales: DataFrame, features: DataFrame, broadcast: bool = False,
+                      max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Each sale with the one fuel price of its ``(store, week)``; sales without one drop.
+
+    ``broadcast=False`` is the repartition join (both sides shuffled on the
+    key); ``broadcast=True`` sends the resolved prices to every task after a
+    count proves they hold at most ``max_rows`` rows, else falls back.
+    """
+    prices = fuel_prices(features)
+    if broadcast:
+        prices, _ = checked_broadcast(prices, max_rows)
+    return sales.join(prices, ["store", "week"])
+
+
 def sales_stats(sales: DataFrame, prices: DataFrame, min_price: float = 3.0,
                 sales_col: str = "weekly_sales") -> DataFrame:
     """``store, week, avg, min, max`` of sales whose week's fuel price exceeds ``min_price``.

@@ -99,6 +99,27 @@ def skip_headers(lines: DataFrame, line: str = "line", marker: str = "Store") ->
     return with_feed_fields(lines, line, marker).where(~F.col("is_header"))
 
 
+def filter_well_formed(lines: DataFrame, n_fields: int = 7, line: str = "line") -> DataFrame:
+    """Keeps raw lines with exactly ``n_fields`` comma-separated fields.
+
+    Fields are counted on the raw line (one trailing carriage return and any
+    trailing empty fields removed), so a quoted comma adds a field and such a
+    line is dropped, and short lines are dropped instead of failing.
+    """
+    return lines.where(F.size(feed_fields(line)) == n_fields)
+
+
+def read_skip_header(spark: SparkSession, path: str, schema: StructType,
+                     marker: str = "Store") -> DataFrame:
+    """Typed rows of delimited files whose header lines (first field ``marker``)
+    may occur anywhere, even repeated inside a file; no quote handling."""
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    kept = skip_headers(lines, "line", marker)
+    parsed = F.from_csv(F.regexp_replace("line", "\r$", ""), schema.simpleString(),
+                        {"quote": "", "mode": "PERMISSIVE"})
+    return kept.select(parsed.alias("r")).select("r.*")
+
+
 def _flag(c: Column) -> Column:
     up = F.upper(c)
     return F.when(up == "TRUE", F.lit(True)).when(up == "FALSE", F.lit(False))

@@ -54,6 +54,13 @@ def parse_adjacency(lines: DataFrame, line: str = "line",
     return exploded.where(F.col("dst").isNotNull() & (F.col("dst") != ""))
 
 
+def read_adjacency_list(spark: SparkSession, path: str, with_distance: bool = False
+                        ) -> tuple[DataFrame, DataFrame]:
+    """``(nodes, edges)`` of adjacency-list text files: nodes with a line, distinct edges."""
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    return adjacency_nodes(lines), parse_adjacency(lines, with_distance=with_distance).distinct()
+
+
 def adjacency_nodes(lines: DataFrame, line: str = "line") -> DataFrame:
     """Distinct nodes that have a line of their own."""
     return lines.select(F.get(F.split(F.col(line), "\t", 2), 0).alias("id")).distinct()

@@ -57,6 +57,18 @@ def start(result: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint:
     return writer.start()
 
 
+def emit_updates(result: DataFrame, sink: str = "console", mode: str = "update",
+                 every: str = "20 seconds", checkpoint: str | None = None,
+                 options: dict | None = None) -> StreamingQuery:
+    """Emits changed groups (or the complete result) to a built-in sink on a timer."""
+    writer = result.writeStream.format(sink).outputMode(mode).trigger(processingTime=every)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    return writer.start()
+
+
 def run_available(result: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
                   mode: str = "update", timeout: float = 600.0) -> None:
     """Processes everything available now, then stops; resumes from ``checkpoint``."""

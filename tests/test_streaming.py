@@ -94,3 +94,15 @@ def test_windows_hand_worked(spark):
     got = {(r.bank_name, r.window_start.minute): (r["count"], r.sum, r.avg)
            for r in agg.windowed_bank_stats(df).collect()}
     assert got == {("k", 0): (2, 40.0, 20.0), ("k", 1): (1, 7.0, 7.0), (None, 0): (0, 4.0, 4.0)}
+
+
+def test_emit_updates_runs_on_a_builtin_sink(spark, sf01):
+    stream = jobs.stream_parquet(spark, sf01, jobs.ACCOUNT_STREAM_SCHEMA, glob="bank_accounts.parquet")
+    ckpt = tempfile.mkdtemp(prefix="quarry-emit-") + "/c"
+    query = sinks.emit_updates(agg.bank_totals(stream), sink="noop", mode="complete",
+                               every="1 second", checkpoint=ckpt)
+    try:
+        query.processAllAvailable()
+        assert query.lastProgress is not None
+    finally:
+        query.stop()
