@@ -279,13 +279,14 @@ def top_similar_pairs(reviews: DataFrame, linked: DataFrame, k: int = 5,
        whose counts are cheap to know: self pairs (their count is the sum of
        squares of a user's ``a``) and all pairs among the ``seed_users`` users
        with the largest sums of squares.
-    2. Prefix filter: each user's groups are ordered by group size, largest
-       first. Running through them, the bound ``a * max_a(group)`` is summed;
-       groups after the bound reaches ``T`` form the user's indexed suffix.
-       Any pair whose count reaches ``T`` shares a group in the suffix of one
-       of them, and its other user must itself have a bound of at least ``T``.
-       Popular groups come first, so they sit in prefixes and are only joined
-       through rarer groups.
+    2. Prefix filter: a user's groups whose summed bound ``a * max_a(group)``
+       stays below ``T`` can never on their own give a count of ``T``, so any
+       pair reaching ``T`` shares one of the user's other groups (its indexed
+       suffix), and its other user must itself have a bound of at least ``T``.
+       Groups are taken in buckets of similar size (powers of two), largest
+       first, so popular groups sit in prefixes and are only joined through
+       rarer ones; the running bound is summed per (user, bucket), so even a
+       user with a huge share of all reviews is never sorted in one task.
     3. Candidate pairs get exact counts; links are removed; the top k are taken
        with ties on ``u1``, then ``u2``.
     """
@@ -306,13 +307,16 @@ def top_similar_pairs(reviews: DataFrame, linked: DataFrame, k: int = 5,
     best = known.orderBy(F.col("count").desc()).limit(k).collect()
     threshold = best[-1]["count"] if len(best) == k else 1
 
-    groups = a.groupBy("business", "stars").agg(F.count(F.lit(1)).alias("size"),
-                                               F.max("a").alias("max_a"))
-    order = Window.partitionBy("user").orderBy(F.col("size").desc(), "business", "stars") \
+    groups = (a.groupBy("business", "stars")
+              .agg(F.count(F.lit(1)).alias("size"), F.max("a").alias("max_a"))
+              .withColumn("bucket", F.floor(F.log2("size")).cast("int")))
+    weighted = a.join(groups, ["business", "stars"]).withColumn("w", F.col("a") * F.col("max_a"))
+    per_bucket = weighted.groupBy("user", "bucket").agg(F.sum("w").alias("bw"))
+    order = Window.partitionBy("user").orderBy(F.col("bucket").desc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bounded = (a.join(groups, ["business", "stars"])
-               .withColumn("bound", F.sum(F.col("a") * F.col("max_a")).over(order)))
-    suffix = bounded.where(F.col("bound") >= threshold).select("user", "business", "stars", "a")
+    indexed = (per_bucket.withColumn("cum", F.sum("bw").over(order))
+               .where(F.col("cum") >= threshold).select("user", "bucket"))
+    suffix = weighted.join(indexed, ["user", "bucket"]).select("user", "business", "stars", "a")
     active = a.join(suffix.select("user").distinct(), "user", "left_semi")
     candidates = (suffix.select(F.col("user").alias("u1"), "business", "stars")
                   .join(active.select(F.col("user").alias("u2"), "business", "stars"),
