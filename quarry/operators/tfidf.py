@@ -38,8 +38,12 @@ def term_frequencies(counts: DataFrame) -> DataFrame:
 
 
 def document_frequencies(counts: DataFrame) -> DataFrame:
-    """``term, df``: number of documents containing each term."""
-    return counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    """``term, df``: number of documents containing each term.
+
+    Counting ``n`` (never null) rather than rows keeps the counts' columns
+    alive, so this branch shares the counts' exchange with the others.
+    """
+    return counts.groupBy("term").agg(F.count("n").alias("df"))
 
 
 def tfidf_scores(frequencies: DataFrame, n_docs) -> DataFrame:
@@ -55,6 +59,19 @@ def tfidf_scores(frequencies: DataFrame, n_docs) -> DataFrame:
     return joined.select("doc", "term", score.alias("tfidf"))
 
 
+def tfidf_from_counts(counts: DataFrame, n_docs) -> DataFrame:
+    """``doc, term, tfidf`` straight from ``doc, term, n`` counts.
+
+    Document lengths and document frequencies are both derived from the same
+    counts, so Spark computes the counts (and tokenizes the text) once and
+    reuses that shuffle for all three branches.
+    """
+    n_docs_col = n_docs if isinstance(n_docs, Column) else F.lit(n_docs)
+    joined = counts.join(document_lengths(counts), "doc").join(document_frequencies(counts), "term")
+    score = (F.col("n") / F.col("doc_len")) * F.ln(n_docs_col.cast("double") / F.col("df"))
+    return joined.select("doc", "term", score.alias("tfidf"))
+
+
 def tfidf(docs: DataFrame, n_docs=None, doc: str = "doc", text: str = "text",
           join_lines: bool = False) -> DataFrame:
     """Raw text rows to ``doc, term, tfidf`` in one plan.
@@ -65,7 +82,7 @@ def tfidf(docs: DataFrame, n_docs=None, doc: str = "doc", text: str = "text",
     counts = term_counts(docs, doc, text, join_lines)
     if n_docs is None:
         n_docs = docs.select(F.count_distinct(F.col(doc))).scalar()
-    return tfidf_scores(term_frequencies(counts), n_docs)
+    return tfidf_from_counts(counts, n_docs)
 
 
 def top_terms(scores: DataFrame, k: int = 5, doc: str = "doc") -> DataFrame:

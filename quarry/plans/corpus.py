@@ -81,7 +81,7 @@ def corpus_tfidf(lines: DataFrame, n_docs=None) -> DataFrame:
     counts = corpus_term_counts(lines)
     if n_docs is None:
         n_docs = lines.select(F.count_distinct("file_name")).scalar()
-    return tf.tfidf_scores(tf.term_frequencies(counts), n_docs)
+    return tf.tfidf_from_counts(counts, n_docs)
 
 
 def frequent_terms(lines: DataFrame, phi: float = 0.001) -> DataFrame:
