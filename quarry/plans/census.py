@@ -170,9 +170,10 @@ def income_classifier_job(spark: SparkSession, census_path: str, k: int = 35,
     area under ROC of the hard predictions, the test error (1 minus it) and
     the prediction by label counts. Returns ``label, prediction``.
     """
-    census = load_census(spark, census_path).drop("instance_weight")
+    census = load_census(spark, census_path)
     train, test = split_sets(census)
-    balanced = balanced_training(train).checkpoint()
+    balanced = balanced_training(train).drop("instance_weight").checkpoint()
+    test = test.drop("instance_weight")
     strings, integers = _features(census)
     prep = ml.prepare(balanced, strings, integers)
     train_vec = prep.transform(balanced).checkpoint()
