@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import keep_keys, top_k
+from quarry.session import checkpointed
 
 # Largest counted id set that a search broadcasts to every task.
 BROADCAST_IDS = 1_000_000
@@ -48,7 +49,7 @@ def search_until(edges: DataFrame, sources: DataFrame, max_depth: int,
                                                   F.count("_hit").alias("h")).collect()[0]
         return row["n"], row["h"] > 0
 
-    levels = [sources.select("id").distinct().checkpoint()]
+    levels = [checkpointed(sources.select("id").distinct())]
     size, hit = summary(levels[0])
     sizes = [size]
     visited = levels[0]
@@ -58,7 +59,7 @@ def search_until(edges: DataFrame, sources: DataFrame, max_depth: int,
         frontier = _sized(levels[-1], sizes[-1])
         reached = (links.join(frontier, links["src"] == frontier["id"])
                    .select(F.col("dst").alias("id")).distinct())
-        new = reached.join(_sized(visited, sum(sizes)), "id", "left_anti").checkpoint()
+        new = checkpointed(reached.join(_sized(visited, sum(sizes)), "id", "left_anti"))
         size, hit = summary(new)
         if size == 0:
             break
@@ -89,7 +90,7 @@ def bfs_distances(nodes: DataFrame, edges: DataFrame, start: str, depth: int) ->
     """
     spark = edges.sparkSession
     source = spark.createDataFrame([(start,)], "id string")
-    reached = distances(search_levels(edges.checkpoint(), source, depth))
+    reached = distances(search_levels(checkpointed(edges), source, depth))
     everyone = nodes.select("id").unionByName(reached.select("id")).distinct()
     return everyone.join(reached, "id", "left").select(
         "id", F.coalesce("distance", F.lit(-1)).cast("int").alias("distance"))
@@ -107,7 +108,7 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, targets: DataFrame,
     vertices that still reach a target, so every partial path is extended to
     a full one and no dead end is enumerated.
     """
-    links = edges.select("src", "dst").distinct().checkpoint()
+    links = checkpointed(edges.select("src", "dst").distinct())
     targets = targets.select("id").distinct()
     levels, sizes, hit = search_until(links, sources, max_hops, stop_at=targets)
     if not hit:
@@ -120,7 +121,7 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, targets: DataFrame,
         nxt = _sized(useful[i + 1], sizes[i + 1])
         step = links.join(nxt, links["dst"] == nxt["id"], "left_semi").select(
             F.col("src").alias("id"))
-        useful[i] = levels[i].join(step, "id", "left_semi").checkpoint()
+        useful[i] = checkpointed(levels[i].join(step, "id", "left_semi"))
     paths = useful[0].select(F.col("id").alias("tip"), F.array("id").alias("vertices"))
     for i in range(1, last + 1):
         ends = _sized(useful[i], sizes[i])
@@ -129,7 +130,7 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, targets: DataFrame,
                  .select(F.col("dst").alias("tip"),
                          F.array_append("vertices", F.col("dst")).alias("vertices")))
         if i % 3 == 0:
-            paths = paths.checkpoint()
+            paths = checkpointed(paths)
     return paths.select(F.get("vertices", 0).alias("src"), F.col("tip").alias("dst"),
                         F.lit(last).cast("int").alias("hops"), "vertices")
 
@@ -290,7 +291,7 @@ def top_similar_pairs(reviews: DataFrame, linked: DataFrame, k: int = 5,
     3. Candidate pairs get exact counts; links are removed; the top k are taken
        with ties on ``u1``, then ``u2``.
     """
-    a = reviews.select("user", "business", "stars", "a").checkpoint()
+    a = checkpointed(reviews.select("user", "business", "stars", "a"))
     sq = a.groupBy("user").agg(F.sum(F.col("a") * F.col("a")).alias("sq"))
 
     def valid(pairs: DataFrame) -> DataFrame:

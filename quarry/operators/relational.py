@@ -105,8 +105,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     without the local sort a round-robin repartition needs for that. Large
     inputs already arrive in many splits, so for them this adds no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan's own splits
+        return df
+    if current < target:
         return df.repartition(target, F.xxhash64(*df.columns))
     return df
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import ml
-from quarry.session import read_table, table_path
+from quarry.session import checkpointed, read_table, table_path
 
 # The census feature columns in table order: categorical text, then integers.
 CENSUS_STRING_FEATURES = [
@@ -152,7 +152,7 @@ def naive_bayes_scored(census: DataFrame) -> tuple[DataFrame, object, DataFrame]
 def tree_scored(census: DataFrame, classifier) -> DataFrame:
     """A tree model fitted on balanced training rows and applied to the test rows."""
     train, test = split_sets(census)
-    balanced = balanced_training(train).checkpoint()
+    balanced = checkpointed(balanced_training(train))
     strings, integers = _features(census)
     prep = ml.prepare(balanced, strings, integers)
     model = classifier.fit(prep.transform(balanced))
@@ -172,18 +172,18 @@ def income_classifier_job(spark: SparkSession, census_path: str, k: int = 35,
     """
     census = load_census(spark, census_path)
     train, test = split_sets(census)
-    balanced = balanced_training(train).drop("instance_weight").checkpoint()
+    balanced = checkpointed(balanced_training(train).drop("instance_weight"))
     test = test.drop("instance_weight")
     strings, integers = _features(census)
     prep = ml.prepare(balanced, strings, integers)
-    train_vec = prep.transform(balanced).checkpoint()
+    train_vec = checkpointed(prep.transform(balanced))
     names = [f"{c}_idx" for c in strings] + integers
     chi = ml.mark_selected(ml.chi2_table(train_vec, names), k)
     positions = [r.position for r in chi.where("selected").select("position").collect()]
     slicer = ml.select_features(positions)
     model = ml.naive_bayes(1.0, "selected").fit(slicer.transform(train_vec))
-    scored = model.transform(slicer.transform(prep.transform(test))) \
-        .select("label", "prediction").checkpoint()
+    scored = checkpointed(model.transform(slicer.transform(prep.transform(test)))
+                          .select("label", "prediction"))
     quality = ml.evaluate_binary(scored).collect()[0]
     report(f"area under ROC: {quality.auc}, test error: {quality.error}")
     for row in ml.confusion_matrix(scored).orderBy("prediction").collect():

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph as g
 from quarry.operators.relational import top_k
-from quarry.session import new_output_dir, read_table, table_path
+from quarry.session import checkpointed, new_output_dir, read_table, table_path
 from quarry.sources.text import adjacency_nodes, parse_adjacency
 
 # ------------------------------------------------------------------ SQL
@@ -266,8 +266,8 @@ def review_graph_report_job(spark: SparkSession, tables: str, output_dir: str) -
     Returns one row per output with its row count.
     """
     vertices, edges = _graph(spark, tables)
-    vertices, edges = vertices.checkpoint(), edges.checkpoint()
-    reviews = g.company_reviews(vertices, edges).checkpoint()
+    vertices, edges = checkpointed(vertices), checkpointed(edges)
+    reviews = checkpointed(g.company_reviews(vertices, edges))
     friends = g.friend_counts(vertices, edges)
     outputs = {
         "shortest_paths": eva_popular_paths(vertices, edges),

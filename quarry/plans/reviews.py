@@ -19,7 +19,7 @@ from quarry.functions.columns import date_part
 from quarry.functions.text import mean_word_length, median_word_length
 from quarry.operators import tfidf as tf
 from quarry.operators.relational import drop_keys, keep_keys, spread
-from quarry.session import new_output_dir, read_table
+from quarry.session import checkpointed, new_output_dir, read_table
 from quarry.sources.json import sql_over_views
 from quarry.sources.sinks import write_json
 
@@ -424,7 +424,7 @@ def review_word_lengths(spark: SparkSession, tables: str) -> DataFrame:
 def word_length_correlation(spark: SparkSession, tables: str) -> DataFrame:
     """Correlations of useful votes with word lengths, each written as JSON under its name."""
     (review,) = _load(spark, tables, "reviews")
-    result = word_length_correlations(review).checkpoint()
+    result = checkpointed(word_length_correlations(review))
     out = new_output_dir(spark, "word-corr")
     for name in ("corr_avg", "corr_median"):
         write_json(result.select(name), f"{out}/{name}")
@@ -560,7 +560,7 @@ def review_dataframe_report_job(spark: SparkSession, tables: str, output_dir: st
         "takeout_menu_review_stars": takeout_menu_stars(review, business, photo),
         "city_month_rows": city_month_rows(review, business),
     }
-    correlations = word_length_correlations(review).checkpoint()
+    correlations = checkpointed(word_length_correlations(review))
     outputs["corr_avg"] = correlations.select("corr_avg")
     outputs["corr_median"] = correlations.select("corr_median")
     counts = []

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import format_stats
 from quarry.operators.relational import DEFAULT_BROADCAST_ROWS, checked_broadcast
-from quarry.session import new_output_dir, read_table, table_path
+from quarry.session import checkpointed, new_output_dir, read_table, table_path
 from quarry.sources.delimited import (feed_rejects, read_feed_files, split_mixed_records,
                                       with_feed_fields)
 from quarry.sources.sinks import write_lines
@@ -194,7 +194,7 @@ def sales_fuel_report_job(spark: SparkSession, input_path: str, output_dir: str,
     ``input_path`` is a folder of raw feed files or a feed table.
     """
     stats, rejects = feed_sales_stats(_read_feed(spark, input_path), min_price)
-    stats = stats.checkpoint()
+    stats = checkpointed(stats)
     line = F.concat_ws("\t", F.col("store"), F.col("date"),
                        format_stats([("avg", "avg"), ("min", "min"), ("max", "max")]))
     write_lines(stats, line, f"{output_dir}/report", mode="overwrite")

@@ -61,6 +61,16 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def checkpointed(df):
+    """Reliable checkpoint of ``df`` in the shared folder, which is set up first if needed.
+
+    The data is written where every executor can read it, so the result
+    survives the loss of the executors that computed it, and its lineage is cut.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder path under the shared folder."""
     return f"{shared_dir(spark)}/quarry-out/{label}-{uuid.uuid4().hex[:12]}"
