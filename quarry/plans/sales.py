@@ -9,6 +9,8 @@ uses, so the aggregate needs no second shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,12 +188,14 @@ def _read_feed(spark: SparkSession, input_path: str) -> DataFrame:
 
 
 def sales_fuel_report_job(spark: SparkSession, input_path: str, output_dir: str,
-                          min_price: float = 3.0) -> DataFrame:
+                          min_price: float = 3.0,
+                          report: Callable[[str], None] = print) -> DataFrame:
     """Whole job on the raw feed: route lines, join sales to fuel prices, report.
 
     Writes one labelled line per store and date to ``output_dir/report`` and
-    the set-aside lines to ``output_dir/rejects``, replacing earlier output.
-    ``input_path`` is a folder of raw feed files or a feed table.
+    the set-aside lines to ``output_dir/rejects``, replacing earlier output,
+    and reports how many lines were set aside. ``input_path`` is a folder of
+    raw feed files or a feed table.
     """
     stats, rejects = feed_sales_stats(_read_feed(spark, input_path), min_price)
     stats = checkpointed(stats)
@@ -199,6 +203,8 @@ def sales_fuel_report_job(spark: SparkSession, input_path: str, output_dir: str,
                        format_stats([("avg", "avg"), ("min", "min"), ("max", "max")]))
     write_lines(stats, line, f"{output_dir}/report", mode="overwrite")
     rejects.write.mode("overwrite").parquet(f"{output_dir}/rejects")
+    n_rejects = spark.read.parquet(f"{output_dir}/rejects").count()
+    report(f"set aside {n_rejects} lines that are neither headers, sales nor features")
     return stats
 
 

@@ -57,7 +57,9 @@ def test_distinct_reviewers_within_five_percent(spark, odd):
         assert abs(got[city] - n) <= 0.05 * n, (city, got[city], n)
 
 
-def test_word_length_quantiles_within_rank_tolerance(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_word_length_quantiles_within_rank_tolerance(spark, request, folder):
+    sf01 = request.getfixturevalue(folder)
     got = reviews.approx_word_length_quantiles(spark, sf01).collect()
     measured = (reviews.with_word_lengths(spark.read.parquet(sf01 + "/reviews.parquet"))
                 .where(F.col("text").isNotNull()).select("stars", "avg_word_length").collect())
