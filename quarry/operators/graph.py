@@ -225,22 +225,41 @@ def cross_city_pair_counts(reviews: DataFrame, vertices: DataFrame) -> DataFrame
 
 def friend_disagreement_counts(reviews: DataFrame, friends: DataFrame, low: int = 2,
                                high: int = 4) -> DataFrame:
-    """Per business: (low review by u1, high review by u2, friend edge u1 to u2) matches.
-
-    Counts are multiplied through per-key totals: low reviews per (u1, b),
-    friend edges per (u1, u2), high reviews per (u2, b). The friend side is
-    joined on u1 first, so a popular business never pairs all its reviewers.
+    """Per business: matches of (low review by u1, high review by u2, friend edge u1 to u2).
+
+    ``reviews`` holds ``user, business, stars, a`` counts and ``friends``
+    ``src, dst, n`` counts; a match count multiplies them. Each friend edge is
+    expanded from its lighter side: when u1 rated fewer businesses low than
+    u2 rated high, u1's low reviews are listed and u2's high reviews probed by
+    ``(user, business)``, otherwise the other way round. The work per edge is
+    the smaller of the two degrees, so a user with a huge number of reviews
+    only costs as much as its friends' lists, and no business pairs all of its
+    reviewers.
     """
     lows = (reviews.where(F.col("stars") <= low)
-            .groupBy(F.col("user").alias("u1"), "business").agg(F.sum("a").alias("nl")))
+            .groupBy("user", "business").agg(F.sum("a").alias("c")))
     highs = (reviews.where(F.col("stars") >= high)
-             .groupBy(F.col("user").alias("u2"), "business").agg(F.sum("a").alias("nh")))
-    pairs = friends.select(F.col("src").alias("u1"), F.col("dst").alias("u2"), F.col("n").alias("nf"))
-    via = (pairs.join(lows, "u1")
-           .groupBy("u2", "business").agg(F.sum(F.col("nf") * F.col("nl")).alias("w")))
-    matched = via.join(highs, ["u2", "business"])
-    return (matched.groupBy(F.col("business").alias("business_id"))
-            .agg(F.sum(F.col("w") * F.col("nh")).alias("count")))
+             .groupBy("user", "business").agg(F.sum("a").alias("c")))
+    low_deg = lows.groupBy(F.col("user").alias("u1")).agg(F.count(F.lit(1)).alias("dl"))
+    high_deg = highs.groupBy(F.col("user").alias("u2")).agg(F.count(F.lit(1)).alias("dh"))
+    pairs = (friends.select(F.col("src").alias("u1"), F.col("dst").alias("u2"),
+                            F.col("n").alias("nf"))
+             .join(low_deg, "u1").join(high_deg, "u2"))
+    from_low = pairs.where(F.col("dl") <= F.col("dh"))
+    from_high = pairs.where(F.col("dl") > F.col("dh"))
+
+    def expand(edges: DataFrame, listed: DataFrame, listed_user: str, probed: DataFrame,
+               probed_user: str) -> DataFrame:
+        out = edges.join(listed.select(F.col("user").alias(listed_user), "business",
+                                       F.col("c").alias("c1")), listed_user)
+        out = out.join(probed.select(F.col("user").alias(probed_user), "business",
+                                     F.col("c").alias("c2")), [probed_user, "business"])
+        return out.select("business", (F.col("nf") * F.col("c1") * F.col("c2")).alias("m"))
+
+    matches = expand(from_low, lows, "u1", highs, "u2").unionByName(
+        expand(from_high, highs, "u2", lows, "u1"))
+    return (matches.groupBy(F.col("business").alias("business_id"))
+            .agg(F.sum("m").alias("count")))
 
 
 def pairs_without_edge(pairs: DataFrame, linked: DataFrame, first: str = "u1",

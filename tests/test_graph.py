@@ -113,3 +113,27 @@ def test_top_similar_pairs_equals_brute_force(spark, seed, include_self):
     got = [(r.u1, r.u2, r["count"]) for r in
            g.top_similar_pairs(reviews, link_df, 5, include_self, seed_users=3).collect()]
     assert got == _brute_top(rows, links, 5, include_self)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_friend_disagreement_equals_brute_force(spark, seed):
+    rnd = random.Random(seed)
+    users = [f"u{i:02d}" for i in range(30)]
+    # One user writes about a third of all reviews; repeats and self-friendship are allowed.
+    reviews = [("u00" if rnd.random() < 0.33 else rnd.choice(users), f"b{rnd.randrange(12)}",
+                rnd.randint(1, 5)) for _ in range(500)]
+    friends = [(rnd.choice(users), rnd.choice(users)) for _ in range(120)]
+    want = Counter()
+    for u1, u2 in friends:
+        for x, b1, s1 in reviews:
+            if x != u1 or s1 > 2:
+                continue
+            for y, b2, s2 in reviews:
+                if y == u2 and b2 == b1 and s2 >= 4:
+                    want[b1] += 1
+    rv = spark.createDataFrame(reviews, "user string, business string, stars long") \
+        .groupBy("user", "business", "stars").agg(F.count(F.lit(1)).alias("a"))
+    fr = spark.createDataFrame(friends, "src string, dst string") \
+        .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    got = {r.business_id: r["count"] for r in g.friend_disagreement_counts(rv, fr).collect()}
+    assert got == dict(want)
