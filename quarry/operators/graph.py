@@ -278,12 +278,26 @@ def _pair_counts(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _candidate_counts(candidates: DataFrame, a: DataFrame) -> DataFrame:
-    """Exact counts of given ``u1, u2`` pairs: u1's groups looked up in u2's."""
-    first = candidates.join(a.select(F.col("user").alias("u1"), "business", "stars",
-                                     F.col("a").alias("a1")), "u1")
-    second = a.select(F.col("user").alias("u2"), "business", "stars", F.col("a").alias("a2"))
-    return (first.join(second, ["u2", "business", "stars"]).groupBy("u1", "u2")
-            .agg(F.sum(F.col("a1") * F.col("a2")).alias("count")))
+    """Exact counts of given ``u1, u2`` pairs.
+
+    Each pair lists the groups of whichever user has fewer of them and looks
+    the other user's count up by ``(user, group)``, so a user with very many
+    groups costs only as much as its partners' lists.
+    """
+    deg = a.groupBy("user").agg(F.count(F.lit(1)).alias("d"))
+    sized = (candidates.join(deg.select(F.col("user").alias("u1"), F.col("d").alias("d1")), "u1")
+             .join(deg.select(F.col("user").alias("u2"), F.col("d").alias("d2")), "u2"))
+
+    def expand(pairs: DataFrame, listed: str, probed: str) -> DataFrame:
+        out = pairs.join(a.select(F.col("user").alias(listed), "business", "stars",
+                                  F.col("a").alias("x")), listed)
+        out = out.join(a.select(F.col("user").alias(probed), "business", "stars",
+                                F.col("a").alias("y")), [probed, "business", "stars"])
+        return out.select("u1", "u2", (F.col("x") * F.col("y")).alias("m"))
+
+    parts = expand(sized.where(F.col("d1") <= F.col("d2")), "u1", "u2").unionByName(
+        expand(sized.where(F.col("d1") > F.col("d2")), "u2", "u1"))
+    return parts.groupBy("u1", "u2").agg(F.sum("m").alias("count"))
 
 
 def top_similar_pairs(reviews: DataFrame, linked: DataFrame, k: int = 5,
