@@ -81,9 +81,13 @@ def word_count_snapshots_job(spark: SparkSession, source: str, prefix: str, chec
                        trigger or {"processingTime": "5 seconds"})
 
 
-def read_word_count_snapshot(spark: SparkSession, prefix: str) -> DataFrame:
-    """The last snapshot written under ``prefix``: ``word, count``."""
-    snaps = spark.read.schema("word string, count bigint").json(f"{prefix}-*").withColumn(
+def read_word_count_snapshot(spark: SparkSession, prefix: str, batch_id: int | None = None
+                             ) -> DataFrame:
+    """The snapshot of ``batch_id`` under ``prefix`` (the last one when not given)."""
+    schema = "word string, count bigint"
+    if batch_id is not None:
+        return spark.read.schema(schema).json(f"{prefix}-{batch_id}")
+    snaps = spark.read.schema(schema).json(f"{prefix}-*").withColumn(
         "b", F.regexp_extract(F.col("_metadata.file_path"), r"-([0-9]+)/[^/]*$", 1).cast("long"))
     last = snaps.select(F.max("b")).scalar()
     return snaps.where(F.col("b") == last).select("word", "count")
@@ -140,7 +144,6 @@ def word_count_batch_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """Word counts written as a text snapshot per batch; returns the last snapshot."""
     stream = stream_table(spark, tables, "corpus_lines", LINE_STREAM_SCHEMA)
     prefix = new_output_dir(spark, "word-snapshots")
-    sinks.run_available(agg.running_word_counts(stream),
-                        sinks.snapshot_folders(prefix),
-                        prefix + ".checkpoint", "complete")
-    return read_word_count_snapshot(spark, prefix)
+    last = sinks.run_available(agg.running_word_counts(stream), sinks.snapshot_folders(prefix),
+                               prefix + ".checkpoint", "complete")
+    return read_word_count_snapshot(spark, prefix, last)
