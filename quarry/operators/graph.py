@@ -10,7 +10,7 @@ and the pair-count top-k never emits every pair of users of a popular business.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import keep_keys, top_k
