@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators import tfidf as tf
 from quarry.session import new_output_dir, read_table
 from quarry.sources.sinks import key_value_line, write_lines
-from quarry.sources.text import assemble_documents, distinct_lines
+from quarry.sources.text import assemble_documents, distinct_lines, read_text_corpus
 
 # ------------------------------------------------------------------ SQL
 # Reference SQL (DuckDB dialect) for each query, over tables registered as
@@ -136,6 +136,21 @@ def tfidf_corpus_job(spark: SparkSession, input_dir: str, output_dir: str,
     return back.select("doc", "term", F.col("values").cast("double").alias("tfidf"))
 
 
+def tfidf_text_files_job(spark: SparkSession, input_dir: str, output_dir: str,
+                         n_docs: int | None = None) -> DataFrame:
+    """TF-IDF over raw text files: each file is a document, each physical line a line.
+
+    Writes ``term;doc<TAB>score`` lines to ``output_dir``, replacing earlier
+    output, and returns the scores read back. Files are read line by line, so
+    large files are split across tasks.
+    """
+    lines = read_text_corpus(spark, input_dir)
+    scores = tf.tfidf(lines, n_docs, doc="doc", text="line")
+    write_lines(scores, key_value_line(["term", "doc"], ["tfidf"]), output_dir, mode="overwrite")
+    back = _parse_term_doc_lines(spark, output_dir)
+    return back.select("doc", "term", F.col("values").cast("double").alias("tfidf"))
+
+
 # ------------------------------------------------------------ queries
 
 def corpus_documents(spark: SparkSession, tables: str) -> DataFrame:
