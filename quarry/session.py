@@ -40,6 +40,26 @@ def build_session(app: str = "quarry", master: str | None = None,
     return spark
 
 
+def scale_conf(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings that keep shuffle and scan partitions near ``partition_bytes`` each.
+
+    ``input_bytes`` is the size of the largest input scanned by a job and
+    ``cores`` the total executor cores. Shuffle partitions start at about one
+    per ``partition_bytes`` of input (never fewer than two waves of cores);
+    adaptive execution then coalesces small ones and splits skewed ones.
+    """
+    shuffle = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output of this session.
 

@@ -105,3 +105,10 @@ def test_spread_keeps_rows(spark):
     df = spark.range(100).coalesce(1)
     out = R.spread(df, 4)
     assert out.rdd.getNumPartitions() == 4 and out.count() == 100
+
+
+def test_scale_conf_sizes_partitions():
+    from quarry.session import scale_conf
+    conf = scale_conf(input_bytes=100 << 40, cores=8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert int(scale_conf(input_bytes=1 << 20, cores=8)["spark.sql.shuffle.partitions"]) == 16
