@@ -45,10 +45,13 @@ FROM (SELECT unnest(string_split(line, ' ')) AS word FROM corpus_lines) GROUP BY
 
 def windowed_bank_stats_job(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                             glob: str | None = None, watermark: str | None = None,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per bank and minute of arrival: count, sum and mean of balances, updated as
-    records arrive. Emits only changed groups (default every 20 seconds)."""
-    stream = stream_parquet(spark, source, ACCOUNT_STREAM_SCHEMA, glob)
+    records arrive. Emits only changed groups (default every 20 seconds). With
+    ``watermark`` (for instance ``"10 minutes"``) rows that far behind the
+    latest arrival seen are dropped and closed windows are evicted."""
+    stream = stream_parquet(spark, source, ACCOUNT_STREAM_SCHEMA, glob, max_files_per_trigger)
     result = agg.windowed_bank_stats(stream, "arrived_at", "1 minute", watermark=watermark)
     return sinks.start(result, sinks.batch_folders(out_dir), checkpoint, "update",
                        trigger or {"processingTime": "20 seconds"})

@@ -106,3 +106,26 @@ def test_emit_updates_runs_on_a_builtin_sink(spark, sf01):
         assert query.lastProgress is not None
     finally:
         query.stop()
+
+
+def test_watermark_drops_rows_far_behind(spark, sf01):
+    table = sf01 + "/bank_accounts.parquet"
+    rows = spark.read.parquet(table).withColumn("_i", F.col("_metadata.row_index"))
+    total = rows.count()
+    folder = tempfile.mkdtemp(prefix="quarry-arrivals-")
+    parts = 6
+    for i in range(parts):
+        piece = rows.where((F.col("_i") * parts / total).cast("int") == i).drop("_i")
+        _arrive(piece, folder, i)
+    outs = {}
+    for label, mark in (("plain", None), ("marked", "10 minutes")):
+        out = tempfile.mkdtemp(prefix="quarry-out-") + "/w"
+        q = jobs.windowed_bank_stats_job(spark, folder, out, out + "-ckpt", watermark=mark,
+                                         trigger={"availableNow": True}, max_files_per_trigger=1)
+        q.awaitTermination(300)
+        outs[label] = {(r.bank_name, r.window_start): r.sum
+                       for r in sinks.latest_rows(spark, out, jobs.WINDOW_KEYS).collect()}
+    plain, marked = outs["plain"], outs["marked"]
+    assert set(marked) <= set(plain)
+    # Some rows stamped hours before their neighbours arrive after the watermark passed them.
+    assert marked != plain
