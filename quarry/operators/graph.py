@@ -33,11 +33,12 @@ def search_until(edges: DataFrame, sources: DataFrame, max_depth: int,
 
     Returns checkpointed DataFrames ``level[d]`` of the ids first reached at
     ``d`` hops (``level[0]`` is the sources), their row counts, and whether
-    the last level holds an id of ``stop_at``. Stops after ``max_depth`` hops, at an empty level,
-    or after the first level that reaches ``stop_at``. Each level costs one
-    checkpoint job and one small summary job; the summary's count proves the
-    size of the frontier and of the visited set, which are broadcast while
-    they stay under ``BROADCAST_IDS`` rows so the edges need no shuffle.
+    the last level holds an id of ``stop_at``. Stops after ``max_depth``
+    hops, at an empty level, or after the first level that reaches
+    ``stop_at``. Each level costs one checkpoint job and one small summary
+    job; the summary's count proves the size of the frontier and of the
+    visited set, which are broadcast while they stay under ``BROADCAST_IDS``
+    rows so the edges need no shuffle.
     """
     links = edges.select("src", "dst").distinct()
     marks = None if stop_at is None else stop_at.select("id").distinct().withColumn("_hit", F.lit(1))
