@@ -549,7 +549,8 @@ def review_sql_report_job(spark: SparkSession, tables: str, output_dir: str) ->
 
 def review_dataframe_report_job(spark: SparkSession, tables: str, output_dir: str) -> DataFrame:
     """The DataFrame job: five-star counts, take-out menu ratings, city-month rows and
-    word-length correlations, each written as JSON Lines under ``output_dir/<name>``.
+    their mean ratings, and word-length correlations, each written as JSON Lines under
+    ``output_dir/<name>``.
 
     Returns one row per output with its row count.
     """
@@ -560,6 +561,7 @@ def review_dataframe_report_job(spark: SparkSession, tables: str, output_dir: st
         "takeout_menu_review_stars": takeout_menu_stars(review, business, photo),
         "city_month_rows": city_month_rows(review, business),
     }
+    outputs["city_month_stars"] = city_month_averages(outputs["city_month_rows"])
     correlations = checkpointed(word_length_correlations(review))
     outputs["corr_avg"] = correlations.select("corr_avg")
     outputs["corr_median"] = correlations.select("corr_median")
