@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpointed
+
 # Largest row count a join side may have to be broadcast by an explicit request.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -117,16 +119,19 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
                       ) -> tuple[DataFrame, bool]:
-    """Broadcast ``df`` only when a count proves it holds at most ``max_rows`` rows.
+    """Broadcast ``df`` only when its counted size is at most ``max_rows`` rows.
 
+    The side is checkpointed to the shared folder while an observation counts
+    its rows, so the check costs one job and the join reads the saved copy.
     Returns the (possibly hinted) DataFrame and whether it will be broadcast.
-    Beyond the bound the join falls back to a shuffle join, which adaptive
-    execution may still turn into a broadcast from measured sizes.
+    Beyond the bound the join stays a shuffle join, which adaptive execution
+    may still turn into a broadcast from measured sizes.
     """
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df), True
-    return df, False
+    seen = Observation()
+    saved = checkpointed(df.observe(seen, F.count(F.lit(1)).alias("n")))
+    if seen.get["n"] <= max_rows:
+        return F.broadcast(saved), True
+    return saved, False
 
 
 def class_counts(df: DataFrame, label: str | list | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import format_stats
@@ -202,9 +202,10 @@ def sales_fuel_report_job(spark: SparkSession, input_path: str, output_dir: str,
     line = F.concat_ws("\t", F.col("store"), F.col("date"),
                        format_stats([("avg", "avg"), ("min", "min"), ("max", "max")]))
     write_lines(stats, line, f"{output_dir}/report", mode="overwrite")
-    rejects.write.mode("overwrite").parquet(f"{output_dir}/rejects")
-    n_rejects = spark.read.parquet(f"{output_dir}/rejects").count()
-    report(f"set aside {n_rejects} lines that are neither headers, sales nor features")
+    counted = Observation()
+    rejects.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+        f"{output_dir}/rejects")
+    report(f"set aside {counted.get['n']} lines that are neither headers, sales nor features")
     return stats
 
 
