@@ -23,6 +23,7 @@ def _write_lines(folder, name, lines):
 
 
 def test_read_skip_header_anywhere(spark, scratch):
+    # A small feed file made up for the test, with a header repeated mid-file and a stray "\r".
     _write_lines(scratch + "/feed", "a.csv", ["Store,Date,Sales", "1,w1,5.5", "Store,Date,Sales",
                                              "2,w2,NA\r"])
     schema = StructType([StructField("store", StringType()), StructField("date", StringType()),
@@ -32,6 +33,7 @@ def test_read_skip_header_anywhere(spark, scratch):
 
 
 def test_filter_well_formed_counts_raw_fields(spark):
+    # Made-up lines: trailing empty fields, a quoted comma and a short line.
     lines = spark.createDataFrame([("a,b,c,d,e,f,g",), ("a,b,c,d,e,f,g,,",), ('a,"b,c",d,e,f,g,h',),
                                    ("a,b",)], "line string")
     assert [r.line for r in D.filter_well_formed(lines, 7).collect()] == ["a,b,c,d,e,f,g",

@@ -44,6 +44,8 @@ def test_broadcast_form_plans_a_broadcast_join(spark, sf01):
 
 
 def test_feed_field_rules(spark):
+    # Feed lines made up for the test, malformed on purpose: padding commas, a quoted comma,
+    # a carriage return, an empty line and a repeated header.
     rows = [("f", 1, "Store,Dept,Date,Weekly_Sales,IsHoliday"), ("f", 2, "1,2,2010-02-05,NA,true\r"),
             ("f", 3, "1,2,2010-02-05,5.5,FALSE,,"), ("f", 4, ""), ("f", 5, '1,"2,3",x,4,5,6'),
             ("f", 6, "Store,x")]
