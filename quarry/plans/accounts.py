@@ -98,6 +98,14 @@ WHERE balance IS NULL OR city IS NULL OR regexp_matches(city, '^\\s*$')
    OR last_transaction IS NULL OR NOT regexp_matches(last_transaction, '[0-9]{4}')
 """
 
+BANK_YEAR_BALANCES_SQL = """
+SELECT bank_name, regexp_extract(last_transaction, '([0-9]{4})', 1) AS year,
+       count(*)::BIGINT AS n, sum(balance) AS total, avg(balance) AS avg
+FROM bank_accounts
+WHERE regexp_matches(last_transaction, '[0-9]{4}')
+GROUP BY bank_name, regexp_extract(last_transaction, '([0-9]{4})', 1)
+"""
+
 BANK_ACCOUNTS_EXPORT_SQL = """
 SELECT last_name, first_name, balance, address, city, last_transaction, bank_name
 FROM bank_accounts
@@ -189,6 +197,20 @@ def nested_extremes(ranked: DataFrame) -> DataFrame:
              "highest", "lowest")
 
 
+def year_of(date_text) -> Column:
+    """The first run of four digits in a date text, whatever its layout; null if none."""
+    c = F.col(date_text) if isinstance(date_text, str) else date_text
+    return F.when(c.rlike("[0-9]{4}"), F.regexp_extract(c, "([0-9]{4})", 1))
+
+
+def bank_year_totals(accounts: DataFrame) -> DataFrame:
+    """``bank_name, year, n, total, avg`` of balances; rows without a year are left out."""
+    dated = accounts.withColumn("year", year_of("last_transaction")).where(F.col("year").isNotNull())
+    return dated.groupBy("bank_name", "year").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("balance").alias("total"),
+        F.avg("balance").alias("avg"))
+
+
 def reject_reasons(accounts: DataFrame) -> DataFrame:
     """Rows the balance report cannot use, with the first failed check as ``reason``."""
     no_city = F.col("city").isNull() | F.col("city").rlike(r"^\s*$")
@@ -305,3 +327,12 @@ def bank_accounts_export(spark: SparkSession, tables: str) -> DataFrame:
     out = new_output_dir(spark, "accounts-csv")
     write_accounts(read_table(spark, tables, "bank_accounts"), out)
     return read_accounts(spark, out)
+
+
+def bank_year_balances(spark: SparkSession, tables: str) -> DataFrame:
+    """Accounts, balance total and mean per bank and year of last transaction.
+
+    The year is read from any date layout (``MM/DD/YYYY``, ``M/D/YYYY`` or
+    ``YYYY-MM-DD``) as its first run of four digits; null bank is a group.
+    """
+    return bank_year_totals(read_table(spark, tables, "bank_accounts"))

@@ -17,6 +17,7 @@ from tests.oracle import assert_matches_sql
     ("city_bank_extreme_accounts_flat", accounts.CITY_BANK_EXTREME_ACCOUNTS_FLAT_SQL),
     ("bank_account_rejects", accounts.BANK_ACCOUNT_REJECTS_SQL),
     ("bank_accounts_export", accounts.BANK_ACCOUNTS_EXPORT_SQL),
+    ("bank_year_balances", accounts.BANK_YEAR_BALANCES_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_account_queries_match_sql(spark, request, folder, name, sql):
