@@ -10,7 +10,7 @@ and the pair-count top-k never emits every pair of users of a popular business.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import keep_keys, top_k
@@ -35,21 +35,21 @@ def search_until(edges: DataFrame, sources: DataFrame, max_depth: int,
     ``d`` hops (``level[0]`` is the sources), their row counts, and whether
     the last level holds an id of ``stop_at``. Stops after ``max_depth``
     hops, at an empty level, or after the first level that reaches
-    ``stop_at``. Each level costs one job: the checkpoint, during which an
-    observation counts the level and its target hits. That count proves the
-    size of the frontier and of the visited set, which are broadcast while
-    they stay under ``BROADCAST_IDS`` rows so the edges need no shuffle.
+    ``stop_at``. Each level costs one checkpoint job plus a count over the
+    saved rows. That count proves the size of the frontier and of the visited
+    set, which are broadcast while they stay under ``BROADCAST_IDS`` rows so
+    the edges need no shuffle.
     """
     links = edges.select("src", "dst").distinct()
     marks = None if stop_at is None else stop_at.select("id").distinct().withColumn("_hit", F.lit(1))
 
     def settle(level: DataFrame) -> tuple[DataFrame, int, bool]:
-        """Checkpoints a level; its size and target hits are observed by the same job."""
+        """Checkpoints a level marked with target hits, then counts the saved rows."""
         marked = level if marks is None else level.join(marks, "id", "left")
+        saved = checkpointed(marked)
         hits = F.count("_hit") if marks is not None else F.lit(0)
-        seen = Observation()
-        saved = checkpointed(marked.observe(seen, F.count(F.lit(1)).alias("n"), hits.alias("h")))
-        return saved.select("id"), seen.get["n"], seen.get["h"] > 0
+        row = saved.agg(F.count(F.lit(1)).alias("n"), hits.alias("h")).collect()[0]
+        return saved.select("id"), row["n"], row["h"] > 0
 
     first, size, hit = settle(sources.select("id").distinct())
     levels, sizes, visited = [first], [size], first

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import year_at_position, year_in_text
@@ -121,15 +121,14 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
                       ) -> tuple[DataFrame, bool]:
     """Broadcast ``df`` only when its counted size is at most ``max_rows`` rows.
 
-    The side is checkpointed to the shared folder while an observation counts
-    its rows, so the check costs one job and the join reads the saved copy.
+    The side is checkpointed to the shared folder and its saved rows counted,
+    so the join reads the saved copy instead of computing the side again.
     Returns the (possibly hinted) DataFrame and whether it will be broadcast.
     Beyond the bound the join stays a shuffle join, which adaptive execution
     may still turn into a broadcast from measured sizes.
     """
-    seen = Observation()
-    saved = checkpointed(df.observe(seen, F.count(F.lit(1)).alias("n")))
-    if seen.get["n"] <= max_rows:
+    saved = checkpointed(df)
+    if saved.count() <= max_rows:
         return F.broadcast(saved), True
     return saved, False
 

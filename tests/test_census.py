@@ -108,3 +108,12 @@ def test_classifier_quality_on_held_out_rows(spark, data_root, name, floor):
     rows = getattr(census, name)(spark, os.path.join(data_root, "sf0.1")).collect()
     score, pos = _balanced_accuracy(rows)
     assert pos >= 100 and score >= floor, (score, pos)
+
+
+def test_forest_trains_after_graph_search_in_one_session(spark, sf01):
+    # Several jobs share one session; a search and a size-checked broadcast join run first.
+    from quarry.plans import graph, sales
+    graph.bfs_distances(spark, sf01).collect()
+    sales.sales_stats_high_fuel_small_side(spark, sf01).collect()
+    rows = census.random_forest_classifier(spark, sf01).collect()
+    assert rows and {r.prediction for r in rows} <= {0.0, 1.0}
