@@ -23,13 +23,15 @@ def build_session(app: str = "quarry", master: str | None = None,
 
     Adaptive query execution re-plans joins at runtime from measured shuffle
     sizes (broadcasting a side only when it is measured to be small), splits
-    skewed join partitions and coalesces small shuffle partitions.
+    skewed join partitions and coalesces small shuffle partitions. Spark
+    removes checkpoint files once nothing refers to them any more.
     """
     builder = (SparkSession.builder.appName(app)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     if master:
         builder = builder.master(master)
