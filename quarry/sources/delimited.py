@@ -81,7 +81,8 @@ def feed_fields(line) -> Column:
     splits on commas with no quote handling. An empty line has no fields.
     """
     c = F.col(line) if isinstance(line, str) else line
-    trimmed = F.regexp_replace(F.regexp_replace(c, "\r$", ""), ",+$", "")
+    # \z is the very end of the text: "$" would also match before a final carriage return.
+    trimmed = F.regexp_replace(F.regexp_replace(c, "\r\\z", ""), ",+\\z", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, ",", -1))
 
 
@@ -115,7 +116,7 @@ def read_skip_header(spark: SparkSession, path: str, schema: StructType,
     may occur anywhere, even repeated inside a file; no quote handling."""
     lines = spark.read.text(path).withColumnRenamed("value", "line")
     kept = skip_headers(lines, "line", marker)
-    parsed = F.from_csv(F.regexp_replace("line", "\r$", ""), schema.simpleString(),
+    parsed = F.from_csv(F.regexp_replace("line", "\r\\z", ""), schema.simpleString(),
                         {"quote": "", "mode": "PERMISSIVE"})
     return kept.select(parsed.alias("r")).select("r.*")
 
@@ -178,6 +179,6 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.option("wholetext", "true").text(path)
     rows = files.select(F.url_decode(F.col("_metadata.file_name")).alias("file_name"),
-                        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1))
+                        F.posexplode(F.split(F.regexp_replace("value", "\n\\z", ""), "\n", -1))
                         .alias("pos", "line"))
     return rows.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import statistics
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -55,3 +55,27 @@ def test_tokens_match_python(spark, values, join_lines):
             assert row.t is None
         else:
             assert row.t == _tokens(row.text, join_lines)
+
+
+def _fields(line: str) -> list[str]:
+    if line.endswith("\r"):
+        line = line[:-1]
+    line = line.rstrip(",")
+    return [] if line == "" else line.split(",")
+
+
+# Random feed lines made up for the test: fields, commas, quotes, spaces and carriage returns.
+feed_lines = st.lists(st.text(alphabet='Store1,2."NA \rTRUE', max_size=30), min_size=1, max_size=30)
+
+
+@settings(max_examples=8, deadline=None)
+@given(feed_lines)
+@example(["a,,\r\r", "a\r\r", "Store,x\r", ",,,", "a,\r,", "\r"])
+def test_feed_fields_match_python(spark, values):
+    from quarry.sources.delimited import with_feed_fields
+    df = spark.createDataFrame([(v,) for v in values], "line string")
+    rows = with_feed_fields(df).collect()
+    for row in rows:
+        want = _fields(row.line)
+        assert row.fields == want and row.n_fields == len(want)
+        assert row.is_header == (bool(want) and want[0] == "Store")
