@@ -282,7 +282,7 @@ def review_graph_report_job(spark: SparkSession, tables: str, output_dir: str) -
     for name, df in outputs.items():
         path = f"{output_dir}/{name}"
         df.write.mode("overwrite").json(path)
-        c = spark.read.json(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        c = spark.read.text(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("output"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts

@@ -523,6 +523,12 @@ REVIEW_SQL_STATEMENTS = {
 }
 
 
+def _json_line_count(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """``output, rows`` for a JSON Lines folder, counted as text lines (no schema pass)."""
+    return (spark.read.text(path).agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(name).alias("output"), "rows"))
+
+
 def review_sql_report_job(spark: SparkSession, tables: str, output_dir: str) -> DataFrame:
     """The SQL job: registers the review tables as views and runs each statement.
 
@@ -537,10 +543,8 @@ def review_sql_report_job(spark: SparkSession, tables: str, output_dir: str) ->
         result = sql_over_views(spark, views, statement)
         path = f"{output_dir}/{name}"
         write_json(result, path)
-        written = spark.read.json(path)
-        views[name] = written
-        counts.append(written.agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("output"), "rows"))
+        views[name] = spark.read.schema(result.schema).json(path)
+        counts.append(_json_line_count(spark, path, name))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -569,8 +573,7 @@ def review_dataframe_report_job(spark: SparkSession, tables: str, output_dir: st
     for name, df in outputs.items():
         path = f"{output_dir}/{name}"
         write_json(df, path)
-        counts.append(spark.read.json(path).agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("output"), "rows"))
+        counts.append(_json_line_count(spark, path, name))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
