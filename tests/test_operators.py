@@ -114,3 +114,19 @@ def test_scale_conf_sizes_partitions():
     conf = scale_conf(input_bytes=100 << 40, cores=8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert int(scale_conf(input_bytes=1 << 20, cores=8)["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_relational_helpers(spark):
+    df = spark.createDataFrame([("a", 1, 3.0), ("b", 2, 1.0), ("a", 1, 3.0), ("c", 3, None)],
+                               "k string, n long, v double")
+    proj = R.project_columns(df, {"key": "k", "value": "v"}, constants={"type": "user"}, drop=["value"])
+    assert proj.columns == ["key", "type"] and proj.first().type == "user"
+    assert R.union_all(df, df).count() == 8
+    assert R.distinct_rows(df, ["k", "n"]).count() == 3
+    assert {(r.k, r.n) for r in R.class_counts(df, "k").collect()} == {("a", 2), ("b", 1), ("c", 1)}
+    assert R.class_counts(df).first().n == 4
+    top = [r.k for r in R.top_k(df, [F.col("v").desc_nulls_last(), F.col("k")], 2).collect()]
+    assert top == ["a", "a"]
+    ranked = R.top_k_per_group(df, ["k"], [F.col("v").desc_nulls_last()], 1).collect()
+    assert sorted((r.k, r["rank"]) for r in ranked) == [("a", 1), ("b", 1), ("c", 1)]
+    assert R.filter_rows(df, "n >= 2").count() == 2
