@@ -130,3 +130,17 @@ def test_relational_helpers(spark):
     ranked = R.top_k_per_group(df, ["k"], [F.col("v").desc_nulls_last()], 1).collect()
     assert sorted((r.k, r["rank"]) for r in ranked) == [("a", 1), ("b", 1), ("c", 1)]
     assert R.filter_rows(df, "n >= 2").count() == 2
+
+
+def test_column_helpers(spark):
+    df = spark.createDataFrame([("02/17/1983", "2018-05-01 10:00:00", "x", None, 7)],
+                               "d1 string, d2 string, a string, b string, c long")
+    row = df.select(C.date_part("d1", "year").alias("y"), C.date_part("d2", "month").alias("m"),
+                    C.pack_fields("a", "b", "c").alias("p")).first()
+    assert (row.y, row.m, row.p) == ("1983", "2018-05", "x;;7")
+    back = df.select(C.pack_fields("a", "b", "c").alias("p")).select(
+        C.unpack_field("p", 1).alias("a"), C.unpack_field("p", 2).alias("b"),
+        C.unpack_field("p", 3, as_type="bigint").alias("c")).first()
+    assert (back.a, back.b, back.c) == ("x", None, 7)
+    nested = spark.createDataFrame([(1, ("u", 2.5))], "id long, s struct<name:string,score:double>")
+    assert C.flatten_struct(nested, "s").columns == ["id", "name", "score"]
