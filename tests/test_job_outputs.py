@@ -39,3 +39,20 @@ def test_json_outputs_refuse_an_existing_folder(spark, scratch):
     write_json(df, out)
     with pytest.raises(Exception):
         write_json(df, out)
+
+
+def test_feed_job_reads_raw_files_like_the_table(spark, sf01, scratch):
+    feed = spark.read.parquet(table_path(sf01, "store_feed")).orderBy("file_name", "line_no").collect()
+    folder = os.path.join(scratch, "raw")
+    os.makedirs(folder)
+    by_file = {}
+    for row in feed:
+        by_file.setdefault(row.file_name, []).append(row.line)
+    for name, lines in by_file.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+    from_files = sales.sales_fuel_report_job(spark, folder, os.path.join(scratch, "o1"),
+                                             report=lambda _: None)
+    from_table = sales.sales_fuel_report_job(spark, table_path(sf01, "store_feed"),
+                                             os.path.join(scratch, "o2"), report=lambda _: None)
+    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
