@@ -67,3 +67,16 @@ def test_text_and_csv_streams_count_like_batches(spark, scratch):
                         "complete")
     got = {r.bank_name: (r.n, r.total) for r in sinks.latest_snapshot(spark, out2).collect()}
     assert got == {"Bank A": (1, 10.5), None: (1, 2.5)}
+
+
+def test_unquoted_read_splits_quoted_commas_and_single_file_write(spark, scratch):
+    # A made-up delimited line with a quoted comma, read without quote handling.
+    _write(scratch + "/plain", "a.csv", 'x,"y,z",1.5\n')
+    from pyspark.sql.types import StringType, StructField, StructType
+    schema = StructType([StructField(c, StringType()) for c in ("a", "b", "c")])
+    row = D.read_delimited(spark, scratch + "/plain", schema, quoted=False).first()
+    assert (row.a, row.b, row.c) == ("x", '"y', 'z"')
+    from quarry.sources.sinks import write_delimited
+    write_delimited(spark.range(50).repartition(4), scratch + "/one", single_file=True)
+    parts = [f for f in os.listdir(scratch + "/one") if f.startswith("part-")]
+    assert len(parts) == 1
