@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,7 +49,9 @@ def test_rankings_are_sorted_descending_nulls_last(spark, sf01, name):
     assert all(v is None for v in values[len(present):])
 
 
-def test_distinct_reviewers_within_five_percent(spark, odd):
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_distinct_reviewers_within_five_percent(spark, data_root, scale):
+    odd = os.path.join(data_root, scale)
     got = {r.city: r.est_users for r in reviews.approx_distinct_reviewers_per_city(spark, odd).collect()}
     _, exact = duckdb_rows(odd, """SELECT b.city, count(DISTINCT r.user_id) FROM reviews r
                                   JOIN businesses b USING (business_id) GROUP BY b.city""")
