@@ -60,9 +60,9 @@ def test_distinct_reviewers_within_five_percent(spark, data_root, scale):
         assert abs(got[city] - n) <= 0.05 * n, (city, got[city], n)
 
 
-@pytest.mark.parametrize("folder", ["sf01", "odd"])
-def test_word_length_quantiles_within_rank_tolerance(spark, request, folder):
-    sf01 = request.getfixturevalue(folder)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_word_length_quantiles_within_rank_tolerance(spark, data_root, folder):
+    sf01 = os.path.join(data_root, folder)
     got = reviews.approx_word_length_quantiles(spark, sf01).collect()
     measured = (reviews.with_word_lengths(spark.read.parquet(sf01 + "/reviews.parquet"))
                 .where(F.col("text").isNotNull()).select("stars", "avg_word_length").collect())
