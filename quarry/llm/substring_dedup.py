@@ -108,13 +108,14 @@ def _repeats(rows: DataFrame, window: int, sieve_bits: int) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, doc_id: str = "doc_id",
-                             text: str = "text", sieve_bits: int = SIEVE_BITS) -> DataFrame:
+                             text: str = "text", sieve_bits: int = SIEVE_BITS,
+                             keep_spacing: bool = False) -> DataFrame:
     """``docs`` without the words of windows that start in a document with a smaller id too.
 
     Words are runs of anything but space, tab and line ends. Windows are judged
     on the input texts. Adds ``n_words`` and ``n_removed``; a column of that
-    name is replaced. A text that loses words gets its other words joined by
-    single spaces, and so does every other text. Null text has no words and
+    name is replaced. The words that stay are joined by single spaces; with
+    ``keep_spacing``, texts that lose nothing stay as they are. Null text has no words and
     becomes empty. Rows with the same id do not remove each other's words, and
     a row without an id stays whole and removes nothing.
     """
@@ -143,7 +144,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, doc_id
                     np.add.at(change, starts + window, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
                 n_removed.append(n_words[-1] - len(words))
-                texts.append(b" ".join(words))
+                whole = keep_spacing and n_removed[-1] == 0
+                texts.append(content.as_py().encode() if whole else b" ".join(words))
             columns = dict(zip(batch.schema.names, batch.columns))
             del columns["_starts"]
             columns[text] = pa.array(texts, pa.binary()).cast(pa.string())

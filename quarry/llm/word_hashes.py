@@ -48,6 +48,13 @@ def _sums(values: np.ndarray) -> np.ndarray:
     return out
 
 
+def byte_run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to its end; equal runs have equal hashes."""
+    sums = _sums(_BYTE_VALUES[data])
+    runs = (sums[ends] - sums[starts]) * _power_tables(len(sums))[1][starts]
+    return mixed(runs + (ends - starts).astype(np.uint64))
+
+
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` words from each word on; shorter by ``size - 1`` than ``words``."""
     if len(words) < size:
@@ -109,8 +116,5 @@ def word_batches(texts: pa.Array, lower: bool = False,
         joints = joints[inside[joints] & inside[joints + 1]]
         begins[joints] = stops[joints] = True
         begins, stops = np.flatnonzero(begins), np.flatnonzero(stops)
-        sums = _sums(_BYTE_VALUES[chunk])
-        hashes = mixed((sums[stops] - sums[begins]) * _power_tables(len(sums))[1][begins]
-                       + (stops - begins).astype(np.uint64))
-        yield WordBatch(first, np.searchsorted(begins, ends), hashes)
+        yield WordBatch(first, np.searchsorted(begins, ends), byte_run_hashes(chunk, begins, stops))
         first = last
