@@ -17,9 +17,10 @@ from quarry.llm.jaccard_groups import similar_groups
 from quarry.llm.language_id import (identify_languages, language_training_rows,
                                     train_language_model)
 from quarry.llm.packing import pack_documents
+from quarry.llm.staging import saved
 from quarry.llm.substring_dedup import remove_repeated_passages
 from quarry.operators.relational import checked_broadcast
-from quarry.session import new_output_dir, read_table
+from quarry.session import read_table
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -73,7 +74,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table in ``sf_dir``; returns the packed pieces."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = new_output_dir(spark, f"corpus-{name}")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = saved(stage(spark, docs, sf_dir), f"corpus-{name}")
     return docs

@@ -74,13 +74,13 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence."""
-        row = np.zeros(self.size, np.uint32)
+        row = np.zeros(self.size, np.uint16 if self.levels <= 16 else np.uint32)
         for level in reversed(range(self.levels)):
             ones = np.unpackbits(self._planes[level], count=self.size,
                                  bitorder="little").astype(bool)
             zeros, above = int(self._zeros[level]), np.empty_like(row)
             above[~ones] = row[:zeros]
-            above[ones] = row[zeros:] | np.uint32(1 << (self.levels - 1 - level))
+            above[ones] = row[zeros:] | row.dtype.type(1 << (self.levels - 1 - level))
             row = above
         return row
 

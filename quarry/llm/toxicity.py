@@ -74,12 +74,13 @@ class CompressionDistance:
 def train_dictionaries(ordinary: list[str], toxic: list[str]) -> CompressionDistance:
     """Dictionaries of the most usual ordinary words and of words typical of toxic texts.
 
-    A word is typical if five toxic texts have it and it is ten times as
-    frequent there. The most frequent come last, where matches are shortest.
+    A word is typical if several toxic texts have it, five in a large sample, and it
+    is ten times as frequent there. The most frequent come last, where matches are shortest.
     """
+    several = min(5, 2 + len(toxic) // 100)
     usual, suspect = (Counter(w for t in texts for w in set(t.lower().split()))
                       for texts in (ordinary, toxic))
-    typical = [w for w, n in suspect.items() if n >= 5 and n * (len(ordinary) + 1)
+    typical = [w for w, n in suspect.items() if n >= several and n * (len(ordinary) + 1)
                >= 10 * (usual[w] + 1) * len(toxic)]
     typical = sorted(typical, key=lambda w: (suspect[w], w))[-TOXIC_WORDS:]
     base = sorted(usual, key=lambda w: (usual[w], w))[-ORDINARY_WORDS:]
