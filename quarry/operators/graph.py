@@ -28,7 +28,8 @@ def _sized(df: DataFrame, rows: int) -> DataFrame:
 # ------------------------------------------------------------ search
 
 def search_until(edges: DataFrame, sources: DataFrame, max_depth: int,
-                 stop_at: DataFrame | None = None) -> tuple[list[DataFrame], list[int], bool]:
+                 stop_at: DataFrame | None = None, distinct_edges: bool = False
+                 ) -> tuple[list[DataFrame], list[int], bool]:
     """Breadth-first levels from ``sources`` over directed ``edges(src, dst)``.
 
     Returns checkpointed DataFrames ``level[d]`` of the ids first reached at
@@ -38,9 +39,10 @@ def search_until(edges: DataFrame, sources: DataFrame, max_depth: int,
     ``stop_at``. Each level costs one checkpoint job plus a count over the
     saved rows. That count proves the size of the frontier and of the visited
     set, which are broadcast while they stay under ``BROADCAST_IDS`` rows so
-    the edges need no shuffle.
+    the edges need no shuffle. Repeated edges are removed once and the others
+    saved for all levels; with ``distinct_edges`` the caller has done so.
     """
-    links = edges.select("src", "dst").distinct()
+    links = edges if distinct_edges else checkpointed(edges.select("src", "dst").distinct())
     marks = None if stop_at is None else stop_at.select("id").distinct().withColumn("_hit", F.lit(1))
 
     def settle(level: DataFrame) -> tuple[DataFrame, int, bool]:
@@ -109,7 +111,8 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, targets: DataFrame,
     """
     links = checkpointed(edges.select("src", "dst").distinct())
     targets = targets.select("id").distinct()
-    levels, sizes, hit = search_until(links, sources, max_hops, stop_at=targets)
+    levels, sizes, hit = search_until(links, sources, max_hops, stop_at=targets,
+                                      distinct_edges=True)
     if not hit:
         return edges.sparkSession.createDataFrame(
             [], "src string, dst string, hops int, vertices array<string>")

@@ -117,6 +117,11 @@ def prepare(train: DataFrame, strings: list[str], integers: list[str]) -> Pipeli
 
 # ------------------------------------------------------------ chi-squared
 
+# From here on the cube root of a chi-squared value is normal to within rounding of the
+# p-value's use, and the sums below would need ever more terms.
+NORMAL_FROM_DEGREES = 200_000
+_MOST_TERMS = 100_000
+
 def _upper_gamma_regularized(a: float, x: float) -> float:
     """Q(a, x) = Gamma(a, x) / Gamma(a): series below a + 1, continued fraction above."""
     if x <= 0:
@@ -125,19 +130,21 @@ def _upper_gamma_regularized(a: float, x: float) -> float:
     if x < a + 1:
         term = total = 1.0 / a
         ap = a
-        for _ in range(100000):
+        for _ in range(_MOST_TERMS):
             ap += 1
             term *= x / ap
             total += term
             if abs(term) < abs(total) * 1e-17:
                 break
+        else:
+            raise ArithmeticError(f"no upper gamma value found for {a}, {x}")
         return max(0.0, 1.0 - total * math.exp(log_front))
     tiny = 1e-300
     b = x + 1 - a
     c = 1 / tiny
     d = 1 / b
     h = d
-    for i in range(1, 100000):
+    for i in range(1, _MOST_TERMS):
         an = -i * (i - a)
         b += 2
         d = an * d + b
@@ -147,8 +154,10 @@ def _upper_gamma_regularized(a: float, x: float) -> float:
         d = 1 / d
         delta = d * c
         h *= delta
-        if abs(delta - 1) < 1e-16:
+        if abs(delta - 1) < 1e-15:
             break
+    else:
+        raise ArithmeticError(f"no upper gamma value found for {a}, {x}")
     return math.exp(log_front) * h
 
 
@@ -156,6 +165,10 @@ def chi2_survival(statistic: float, dof: int) -> float:
     """Upper tail probability of the chi-squared distribution with ``dof`` degrees."""
     if dof <= 0:
         return 1.0
+    if dof >= NORMAL_FROM_DEGREES:
+        spread = 2 / (9 * dof)
+        z = ((statistic / dof) ** (1 / 3) - (1 - spread)) / math.sqrt(spread)
+        return 0.5 * math.erfc(z / math.sqrt(2))
     return _upper_gamma_regularized(dof / 2.0, statistic / 2.0)
 
 

@@ -135,15 +135,15 @@ def _read_adjacency(spark: SparkSession, input_path: str) -> DataFrame:
 
 
 def bfs_job(spark: SparkSession, input_path: str, output_dir: str, start: str = "v0",
-            depth: int = 6) -> DataFrame:
+            depth: int = 6, own_output: bool = False) -> DataFrame:
     """Hop distances from ``start`` over adjacency-list text, written as adjacency text.
 
-    Each output line is ``node<TAB>distance;n1 n2 ...``, which this job (and
-    :func:`quarry.sources.text.parse_adjacency` with ``with_distance``) reads
-    again as input. Returns ``id, distance`` read back from the output.
+    Each output line is ``node<TAB>distance;n1 n2 ...``. With ``own_output``
+    this job reads such lines as input; other input keeps every name as it is,
+    semicolons included. Returns ``id, distance`` read back from the output.
     """
     lines = _read_adjacency(spark, input_path)
-    edges = parse_adjacency(lines, with_distance=True).distinct()
+    edges = parse_adjacency(lines, with_distance=own_output).distinct()
     result = g.bfs_distances(adjacency_nodes(lines), edges, start, depth)
     neighbours = edges.groupBy(F.col("src").alias("id")).agg(
         F.array_join(F.array_sort(F.collect_list("dst")), " ").alias("adj"))

@@ -507,8 +507,9 @@ REVIEW_SQL_STATEMENTS = {
               GROUP BY user_id, stars) c
         JOIN (SELECT DISTINCT user_id FROM reviewers) u ON c.user_id = u.user_id""",
     "five_star_share": """
-        SELECT user_id, stars, starcount, t.total, starcount * 100.0 / t.total AS percent
-        FROM five_star_counts, (SELECT sum(stars) AS total FROM five_star_counts) t""",
+        SELECT user_id, stars, starcount, total, starcount * 100.0 / total AS percent
+        FROM (SELECT *, (SELECT sum(stars) FROM five_star_counts) AS total
+              FROM five_star_counts)""",
     "takeout_business_stars": """
         SELECT b.business_id, b.stars AS avgstars FROM businesses b
         LEFT SEMI JOIN (SELECT DISTINCT business_id FROM reviews) r ON b.business_id = r.business_id

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import format_stats
 from quarry.operators.relational import DEFAULT_BROADCAST_ROWS, checked_broadcast
 from quarry.session import checkpointed, new_output_dir, read_table, table_path
-from quarry.sources.delimited import (feed_rejects, read_feed_files, split_mixed_records,
+from quarry.sources.delimited import (decimal_number, feed_rejects, read_feed_files, split_mixed_records,
                                       with_feed_fields)
 from quarry.sources.sinks import write_lines
 
@@ -125,15 +125,15 @@ def sales_stats(sales: DataFrame, prices: DataFrame, min_price: float = 3.0,
                 sales_col: str = "weekly_sales") -> DataFrame:
     """``store, week, avg, min, max`` of sales whose week's fuel price exceeds ``min_price``.
 
-    ``prices`` has one row per ``(store, week)``. The price filter runs on the
-    small side before the join; sales rows without a price drop out of the
-    inner join.
+    ``prices`` has one row per ``(store, week)``. Sales are reduced to one row
+    per key, partly before any shuffle, and only then meet the prices, so a
+    busy store week costs no more than another. Keys without a price drop out.
     """
     high = prices.where(F.col("fuel_price") > F.lit(min_price)).select("store", "week")
-    kept = sales.where(F.col(sales_col).isNotNull()).join(high, ["store", "week"])
-    return kept.groupBy("store", "week").agg(F.avg(sales_col).alias("avg"),
-                                             F.min(sales_col).alias("min"),
-                                             F.max(sales_col).alias("max"))
+    stats = (sales.where(F.col(sales_col).isNotNull()).groupBy("store", "week")
+             .agg(F.avg(sales_col).alias("avg"), F.min(sales_col).alias("min"),
+                  F.max(sales_col).alias("max")))
+    return stats.join(high, ["store", "week"])
 
 
 def sales_stats_shuffle(sales: DataFrame, features: DataFrame, min_price: float = 3.0
@@ -171,10 +171,10 @@ def feed_sales_stats(feed: DataFrame, min_price: float = 3.0) -> tuple[DataFrame
     parsed = with_feed_fields(feed)
     sales = parsed.where(~F.col("is_header") & (F.col("n_fields") == 5)).select(
         F.get("fields", 0).alias("store"), F.get("fields", 2).alias("week"),
-        F.get("fields", 3).try_cast("double").alias("weekly_sales"))
+        decimal_number(F.get("fields", 3)).alias("weekly_sales"))
     features = parsed.where(~F.col("is_header") & (F.col("n_fields") == 12)).select(
         F.get("fields", 0).alias("store"), F.get("fields", 1).alias("week"),
-        F.get("fields", 3).try_cast("double").alias("fuel_price"))
+        decimal_number(F.get("fields", 3)).alias("fuel_price"))
     stats = sales_stats(sales, fuel_prices(features), min_price)
     return stats.withColumnRenamed("week", "date"), feed_rejects(parsed)
 

@@ -126,8 +126,10 @@ def _flag(c: Column) -> Column:
     return F.when(up == "TRUE", F.lit(True)).when(up == "FALSE", F.lit(False))
 
 
-def _num(c: Column, kind: str) -> Column:
-    return c.try_cast(kind)
+def decimal_number(c: Column, kind: str = "double") -> Column:
+    """``c`` as a number if it is decimal text; ``NaN``, ``12.5d`` and other text give null."""
+    is_number = c.rlike(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+    return F.when(is_number, c.try_cast(kind))
 
 
 def feed_sales(parsed: DataFrame) -> DataFrame:
@@ -135,10 +137,10 @@ def feed_sales(parsed: DataFrame) -> DataFrame:
     f = F.col("fields")
     return (parsed.where(~F.col("is_header") & (F.col("n_fields") == 5))
             .select("file_name", "line_no",
-                    _num(F.get(f, 0), "bigint").alias("store"),
-                    _num(F.get(f, 1), "bigint").alias("dept"),
+                    decimal_number(F.get(f, 0), "bigint").alias("store"),
+                    decimal_number(F.get(f, 1), "bigint").alias("dept"),
                     F.get(f, 2).alias("date"),
-                    _num(F.get(f, 3), "double").alias("weekly_sales"),
+                    decimal_number(F.get(f, 3), "double").alias("weekly_sales"),
                     _flag(F.get(f, 4)).alias("is_holiday")))
 
 
@@ -149,10 +151,10 @@ FEATURE_NUMBERS = ["temperature", "fuel_price", "markdown1", "markdown2", "markd
 def feed_features(parsed: DataFrame) -> DataFrame:
     """Typed store-feature rows from lines with exactly 12 fields."""
     f = F.col("fields")
-    numbers = [_num(F.get(f, i + 2), "double").alias(name) for i, name in enumerate(FEATURE_NUMBERS)]
+    numbers = [decimal_number(F.get(f, i + 2), "double").alias(name) for i, name in enumerate(FEATURE_NUMBERS)]
     return (parsed.where(~F.col("is_header") & (F.col("n_fields") == 12))
             .select("file_name", "line_no",
-                    _num(F.get(f, 0), "bigint").alias("store"),
+                    decimal_number(F.get(f, 0), "bigint").alias("store"),
                     F.get(f, 1).alias("date"),
                     *numbers,
                     _flag(F.get(f, 11)).alias("is_holiday")))

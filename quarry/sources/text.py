@@ -48,7 +48,7 @@ def parse_adjacency(lines: DataFrame, line: str = "line",
     parts = F.split(F.col(line), "\t", 2)
     rest = F.get(parts, 1)
     if with_distance:
-        rest = F.when(rest.contains(";"), F.substring_index(rest, ";", -1)).otherwise(rest)
+        rest = F.regexp_replace(rest, r"\A-?[0-9]+;", "")
     exploded = lines.select(F.get(parts, 0).alias("src"),
                             F.explode_outer(F.split(rest, " ", -1)).alias("dst"))
     return exploded.where(F.col("dst").isNotNull() & (F.col("dst") != ""))

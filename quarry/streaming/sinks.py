@@ -70,17 +70,16 @@ def emit_updates(result: DataFrame, sink: str = "console", mode: str = "update",
 
 
 def run_available(result: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
-                  mode: str = "update", timeout: float = 600.0) -> int | None:
-    """Processes everything available now, then stops; resumes from ``checkpoint``.
+                  mode: str = "update") -> int | None:
+    """Processes everything available now, however long it takes, then stops.
+
+    The next run resumes from ``checkpoint``.
 
     Returns the id of the last batch that held input rows in this run, or
     None when there was nothing new.
     """
     query = start(result, sink, checkpoint, mode, {"availableNow": True})
-    finished = query.awaitTermination(timeout)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream did not finish within {timeout} seconds")
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     batches = [p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) > 0]

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
+# Part files of a table that one micro-batch reads at most.
+TABLE_FILES_PER_TRIGGER = 64
+
 # Account records as they arrive on the stream.
 ACCOUNT_STREAM_SCHEMA = StructType([
     StructField("account_id", LongType()),
@@ -40,9 +43,13 @@ def stream_parquet(spark: SparkSession, folder: str, schema: StructType, glob: s
 
 
 def stream_table(spark: SparkSession, tables: str, name: str, schema: StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet table ``name`` of a tables folder, read as a stream of its files."""
-    return stream_parquet(spark, tables, schema, glob=f"{name}.parquet",
+                 max_files_per_trigger: int = TABLE_FILES_PER_TRIGGER) -> DataFrame:
+    """The Parquet table ``name`` of a tables folder, read as a stream of its files.
+
+    The table may be one file or a folder of part files. The path is a pattern
+    with a single match, because a stream takes a file only through a pattern.
+    """
+    return stream_parquet(spark, f"{tables}/{name}.parque[t]", schema,
                           max_files_per_trigger=max_files_per_trigger)
 
 
