@@ -45,7 +45,8 @@ def test_bfs_output_reads_back_as_input(spark, scratch):
     lines = spark.createDataFrame([("a\tb c",), ("b\tc",), ("c",)], "line string")
     lines.write.text(scratch + "/in")
     first = {r.id: r.distance for r in graph.bfs_job(spark, scratch + "/in", scratch + "/o1", "a", 3).collect()}
-    again = {r.id: r.distance for r in graph.bfs_job(spark, scratch + "/o1", scratch + "/o2", "a", 3).collect()}
+    again = {r.id: r.distance for r in graph.bfs_job(spark, scratch + "/o1", scratch + "/o2", "a", 3,
+                                                    own_output=True).collect()}
     assert first == again == {"a": 0, "b": 1, "c": 1}
 
 
