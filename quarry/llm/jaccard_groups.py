@@ -1,11 +1,12 @@
 """Groups of documents with nearly the same word shingles, by a token-group matrix.
 
 Documents with equal shingle sets count once. The others first form groups:
-each is compared with the first document that shares one of a few minimum
-hashes. A matrix then holds, for every shingle, the groups whose members have
-it among their leading shingles. Two linked documents always share some leading
-shingles, so a group is opened for a document only if the group's union holds
-that many of its leading shingles, and no link is lost.
+each joins the first document that shares one of a few minimum hashes, if the
+two are roughly alike. Links inside a group are sought block by block. For
+those between groups a matrix holds, for every shingle, the groups whose
+members have it among their leading shingles. Two linked documents always share
+some leading shingles, so a group is opened for a document only if the group's
+union holds that many of its leading shingles, and no link is lost.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 HITS = 3  # leading shingles that a document and a group must share
 KEYS = 4  # minimum hashes that a document is grouped by
+GROUP_PERCENT = 40  # similarity to a group's first document that is enough to join it
+BLOCK_SHINGLES = 1 << 17  # a group is compared in blocks of about so many shingles
 # Shingles met in this many documents of one small batch are common. They come last in
 # every document's order, which saves comparisons; any order gives the same links.
 COMMON_IN_BATCH = 3
@@ -123,8 +126,12 @@ def _matrix_rows(rows: DataFrame, common: np.ndarray, size: int, percent: int) -
     return rows.mapInArrow(sift, "token long, doc_id long, n long")
 
 
-def _links(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose whole sets are similar enough."""
+def _compared(pairs: DataFrame, rows: DataFrame, size: int, percent: int,
+              least_percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose whole sets are at least ``least_percent`` alike.
+
+    ``linked`` tells whether they are ``percent`` alike.
+    """
     pairs = saved(pairs, "candidate-pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = saved(rows.join(checked_broadcast(nodes)[0], "doc_id", "left_semi"), "candidate-texts")
@@ -137,10 +144,86 @@ def _links(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFr
                              for s in shingle_sets(words, size)])
             same = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)])
             both = np.array([len(x) + len(y) for x, y in zip(*sets)]) - same
-            yield batch.filter(pa.array(100 * same >= percent * both)).select(["a", "b"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(100 * same >= percent * both)],
+                ["a", "b", "linked"]).filter(pa.array(100 * same >= least_percent * both))
 
     return saved(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-                 .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "links")
+                 .select("a", "b", "text_a", "text_b")
+                 .mapInArrow(compare, "a long, b long, linked boolean"), "compared-pairs")
+
+
+def _parity_maps(sets: list[np.ndarray]) -> np.ndarray:
+    """One bit map per set: a bit is 1 if an odd number of the set's hashes fall on it.
+
+    Two maps differ in no more bits than their sets differ in shingles.
+    """
+    width = 1 << max(10, (4 * sum(map(len, sets)) // len(sets)).bit_length())
+    maps = np.zeros((len(sets), width // 64), np.uint64)
+    for row, s in zip(maps, sets):
+        odd = np.bincount((s & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+        row[:] = np.packbits(odd.astype(np.uint8)).view(np.uint64)
+    return maps
+
+
+def joining_links(sets: list[np.ndarray], labels: np.ndarray, side: np.ndarray,
+                  percent: int) -> list[tuple[int, int]]:
+    """Links between sets of side 0 and side 1 that join sets with different labels.
+
+    Each link found merges two labels, so there are fewer links than sets, and
+    every further link lies inside one of the merged labels.
+    """
+    labels, sizes, maps = labels.copy(), np.array([len(s) for s in sets]), _parity_maps(sets)
+    right, found = np.flatnonzero(side == 1), []
+    for x in np.flatnonzero(side == 0):
+        near = right[labels[right] != labels[x]]
+        apart = np.bitwise_count(maps[near] ^ maps[x]).sum(1, dtype=np.int64)
+        near = near[apart * (100 + percent) <= (100 - percent) * (sizes[near] + sizes[x])]
+        for y in near:
+            if labels[y] == labels[x]:
+                continue
+            same = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+            if 100 * same >= percent * (sizes[x] + sizes[y] - same):
+                found.append((int(x), int(y)))
+                labels[labels == labels[y]] = labels[x]
+    return found
+
+
+def _links_inside(members: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links that join different ``part`` of one ``grp``; ``members`` has ``doc_id, n, grp, part``.
+
+    A group with several parts is dealt into blocks, and each two blocks meet in
+    a task of their own, so neither a task nor the pairs written grow with the group.
+    """
+    groups = (members.groupBy("grp").agg(F.min("part").alias("low"), F.max("part").alias("high"),
+                                         F.sum("n").alias("total"))
+              .where("low < high")
+              .select("grp", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+    dealt = (members.join(groups, "grp")
+             .withColumn("block", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)")))
+    # Rows of one block also meet each other.
+    met = (dealt.join(rows, "doc_id")
+           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+           .select("grp", F.least("block", "other").alias("low"),
+                   F.greatest("block", "other").alias("high"), "block", "doc_id", "part", "text"))
+
+    def link(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, part, block = (table[c].to_numpy() for c in ("doc_id", "part", "block"))
+        sets = [s for words in word_batches(table["text"].chunk(0), lower=True)
+                for s in shingle_sets(words, size)]
+        low, high = block.min(), block.max()
+        if low < high:
+            found = joining_links(sets, part, (block == high).astype(int), percent)
+        elif table["low"][0].as_py() < table["high"][0].as_py():
+            found = []  # the other block is empty
+        else:
+            found = joining_links(sets + sets, np.tile(part, 2), np.repeat([0, 1], len(sets)), percent)
+        pairs = np.array(found, np.int64).reshape(-1, 2) % len(sets)
+        return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+
+    return saved(met.groupBy("grp", "low", "high").applyInArrow(link, "a long, b long"),
+                 "links-inside-groups")
 
 
 def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT,
@@ -170,8 +253,10 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     near_size = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
     led = (keyed.toDF("a", "n_a", "slot", "key").join(leaders, ["slot", "key"])
            .where(f"a <> b and {near_size}").select("a", "b").distinct())
-    first_links = _links(led, rows, shingle_words, percent)
-    groups = connected_components(first_links)
+    alike = _compared(led, rows, shingle_words, percent, min(percent, GROUP_PERCENT))
+    groups = connected_components(alike)
+    first_links = alike.where("linked").select("a", "b")
+    parts = connected_components(first_links).toDF("doc_id", "part")
 
     common = np.sort(profiles.select(F.explode("common").alias("token")).groupBy("token").count()
                      .orderBy(F.desc("count"), "token").limit(MAX_COMMON).select("token")
@@ -179,6 +264,9 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     members = classes.select(F.col("node").alias("doc_id"), "n_shingles").join(
         groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.col("n_shingles").alias("n"), F.coalesce("component", "doc_id").alias("grp"))
+    inside = _links_inside(members.join(parts, "doc_id", "left")
+                           .withColumn("part", F.coalesce("part", "doc_id")),
+                           rows, shingle_words, percent)
     matrix = saved(_matrix_rows(rows, common, shingle_words, percent)
                    .join(members, ["doc_id", "n"]), "leading-shingles")
     several = (matrix.groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high"))
@@ -197,7 +285,8 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
              .join(matrix.withColumnsRenamed({"doc_id": "b", "n": "n_b"}), ["token", "grp"])
              .where(near_size).groupBy("a", "b", "n_a").count()
              .where(f"count >= {needed.replace('* n ', '* n_a ')}").select("a", "b"))
-    links = first_links.union(_links(pairs, rows, shingle_words, percent))
+    between = _compared(pairs, rows, shingle_words, percent, percent).select("a", "b")
+    links = first_links.union(inside).union(between)
     found = connected_components(links)
     firsts = classes.select("set_a", "set_b", "n_shingles", "node")
     return (profiles.join(firsts, ["set_a", "set_b", "n_shingles"], "left")

@@ -1,9 +1,11 @@
 """Similar groups against a comparison of all pairs."""
 
+import random
 import re
 
 import pytest
 
+from quarry.llm import jaccard_groups
 from quarry.llm.components import connected_components
 from quarry.llm.jaccard_groups import near_duplicate_classes, similar_groups
 from tests.llm.conftest import prose
@@ -48,6 +50,21 @@ def test_matches_all_pairs(spark, size, percent):
     assert sorted(tuple(r) for r in got) == components_by_hand(rows, size, percent)
 
 
+def test_family_of_half_alike_copies_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_groups, "BLOCK_SHINGLES", 2000)
+    draw, base, rows = random.Random(5), prose(1, 120).split(), []
+    for doc in range(150):
+        words = list(base)
+        for _ in range(draw.randrange(12)):
+            words[draw.randrange(120)] = f"edit{draw.randrange(9)}"
+        rows.append((doc, " ".join(words)))
+    draw.shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = components_by_hand(rows, 4, 85)
+    assert 10 < len({root for _, _, root in expected}) < 140
+    assert sorted(tuple(r) for r in similar_groups(docs, 4, 85).collect()) == expected
+
+
 def test_whole_small_table_matches(spark, sf001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet")
             .select("doc_id", "text").collect()]
