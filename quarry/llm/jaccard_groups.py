@@ -202,7 +202,7 @@ def _links_inside(members: DataFrame, rows: DataFrame, size: int, percent: int)
     dealt = (members.join(groups, "grp")
              .withColumn("block", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)")))
     # Rows of one block also meet each other.
-    met = (dealt.join(rows, "doc_id")
+    met = (rows.join(checked_broadcast(dealt)[0], "doc_id")
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
            .select("grp", F.least("block", "other").alias("low"),
                    F.greatest("block", "other").alias("high"), "block", "doc_id", "part", "text"))
