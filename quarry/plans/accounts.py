@@ -18,7 +18,7 @@ from quarry.operators.relational import top_k_per_group
 from quarry.session import new_output_dir, read_table, table_path
 from quarry.sources.delimited import (ACCOUNT_FIELDS, read_accounts, read_delimited,
                                       write_accounts)
-from quarry.sources.sinks import key_value_line, write_delimited, write_lines
+from quarry.sources.sinks import key_value_line, restore_line_breaks, write_delimited, write_lines
 
 # ------------------------------------------------------------------ SQL
 
@@ -239,8 +239,8 @@ def city_balance_report_job(spark: SparkSession, input_path: str, output_dir: st
     table = city_balance_table(accounts, year)
     write_lines(table, key_value_line(["city"], REPORT_COLUMNS), output_dir, mode="overwrite")
     raw = spark.read.text(output_dir).withColumn("vals", F.substring_index("value", "\t", -1))
-    parsed = raw.select(F.expr("substring(value, 1, length(value) - length(vals) - 1)").alias("city"),
-                        F.split("vals", ";", -1).alias("v"))
+    city = F.expr("substring(value, 1, length(value) - length(vals) - 1)")
+    parsed = raw.select(restore_line_breaks(city).alias("city"), F.split("vals", ";", -1).alias("v"))
     cols = [F.get(F.col("v"), i).try_cast("bigint" if name == "n" else "double").alias(name)
             for i, name in enumerate(REPORT_COLUMNS)]
     return parsed.select("city", *cols)

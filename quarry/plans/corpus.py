@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.text import normalized_tokens
 from quarry.operators import tfidf as tf
 from quarry.session import new_output_dir, read_table
-from quarry.sources.sinks import key_value_line, write_lines
+from quarry.sources.sinks import key_value_line, restore_line_breaks, write_lines
 from quarry.sources.text import assemble_documents, distinct_lines, read_text_corpus
 
 # ------------------------------------------------------------------ SQL
@@ -67,6 +68,12 @@ total AS (SELECT sum(c) AS n_tokens FROM totals)
 SELECT term, c AS est_count FROM totals, total WHERE c >= 0.001 * n_tokens
 """
 
+# For the search words "reuse with permission".
+CORPUS_KEYWORD_SEARCH_SQL = f"""
+SELECT doc, count(*)::BIGINT AS n_words, sum(tfidf) AS score FROM ({TFIDF_SCORES_SQL})
+WHERE term IN ('reuse', 'with', 'permission') GROUP BY doc
+"""
+
 
 # ------------------------------------------------------------ operators
 
@@ -105,7 +112,8 @@ def _parse_term_doc_lines(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.text(path).withColumn("values", F.substring_index("value", "\t", -1))
     keyed = raw.withColumn("key", F.expr("substring(value, 1, length(value) - length(values) - 1)"))
     termed = keyed.withColumn("term", F.substring_index("key", ";", 1))
-    return termed.select("term", F.expr("substring(key, length(term) + 2)").alias("doc"), "values")
+    doc = restore_line_breaks(F.expr("substring(key, length(term) + 2)"))
+    return termed.select("term", doc.alias("doc"), "values")
 
 
 def term_counts_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -136,6 +144,14 @@ def tfidf_corpus_job(spark: SparkSession, input_dir: str, output_dir: str,
     return back.select("doc", "term", F.col("values").cast("double").alias("tfidf"))
 
 
+def keyword_search(scores: DataFrame, words: str) -> DataFrame:
+    """Documents holding any of ``words``, by descending sum of those words' scores."""
+    wanted = scores.sparkSession.range(1).select(F.explode(normalized_tokens(F.lit(words))).alias("term"))
+    found = scores.join(F.broadcast(wanted.distinct()), "term")
+    return (found.groupBy("doc").agg(F.count("*").alias("n_words"), F.sum("tfidf").alias("score"))
+            .orderBy(F.desc("score")))
+
+
 def tfidf_text_files_job(spark: SparkSession, input_dir: str, output_dir: str,
                          n_docs: int | None = None) -> DataFrame:
     """TF-IDF over raw text files: each file is a document, each physical line a line.
@@ -184,6 +200,12 @@ def tfidf_corpus(spark: SparkSession, tables: str, n_docs: int | None = None) ->
     return tfidf_corpus_job(spark, tables, new_output_dir(spark, "tfidf"), n_docs)
 
 
+def corpus_keyword_search(spark: SparkSession, tables: str,
+                          words: str = "reuse with permission") -> DataFrame:
+    """Documents that hold a search word, best match first, from the TF-IDF job's output."""
+    return keyword_search(tfidf_corpus(spark, tables), words)
+
+
 def top_tfidf_terms(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """The ``k`` most distinctive terms of each document."""
     return tf.top_terms(tfidf_scores(spark, tables), k)

@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from quarry.functions.columns import date_part
+from quarry.functions.columns import date_part, flatten_struct
 from quarry.functions.text import mean_word_length, median_word_length
 from quarry.operators import tfidf as tf
 from quarry.operators.relational import drop_keys, keep_keys, spread
 from quarry.session import checkpointed, new_output_dir, read_table
-from quarry.sources.json import sql_over_views
+from quarry.sources.json import read_json_tables, sql_over_views
 from quarry.sources.sinks import write_json
 
 # ------------------------------------------------------------------ SQL
@@ -589,3 +589,32 @@ def review_sql_report(spark: SparkSession, tables: str) -> DataFrame:
 def review_dataframe_report(spark: SparkSession, tables: str) -> DataFrame:
     """The whole DataFrame job over the review tables, written to a fresh folder."""
     return review_dataframe_report_job(spark, tables, new_output_dir(spark, "review-df"))
+
+
+BUSINESS_ATTRIBUTES = ["RestaurantsTakeOut", "RestaurantsDelivery", "WiFi", "RestaurantsPriceRange2"]
+
+
+def business_overview_job(spark: SparkSession, json_folder: str, output_dir: str) -> DataFrame:
+    """One flat row per business, from ``businesses``, ``reviews`` and ``photos`` as JSON lines.
+
+    The attributes become columns, null where a business has none. Reviews and
+    photos are counted per business before they are joined. Writes JSON lines
+    to ``output_dir``, which must not exist, and returns the rows.
+    """
+    tables = read_json_tables(spark, json_folder, ["businesses", "reviews", "photos"])
+    businesses = tables["businesses"].select("business_id", "name", "city", "attributes")
+    if isinstance(businesses.schema["attributes"].dataType, StructType):
+        businesses = flatten_struct(businesses, "attributes")
+    # A field that no business has is missing from the inferred schema.
+    attributes = [F.col(a).cast("string") if a in businesses.columns
+                  else F.lit(None).cast("string").alias(a) for a in BUSINESS_ATTRIBUTES]
+    figures = tables["reviews"].groupBy("business_id").agg(
+        F.count("*").alias("n_reviews"), F.avg("stars").alias("avg_stars"),
+        F.max("date").alias("last_review"))
+    photos = tables["photos"].groupBy("business_id").agg(F.count("*").alias("n_photos"))
+    rows = checkpointed(
+        businesses.select("business_id", "name", "city", *attributes)
+        .join(figures, "business_id", "left").join(photos, "business_id", "left")
+        .fillna(0, ["n_reviews", "n_photos"]))
+    write_json(rows, output_dir)
+    return rows

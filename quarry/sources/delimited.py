@@ -28,10 +28,11 @@ ACCOUNT_FIELDS = [f.name for f in ACCOUNT_SCHEMA.fields]
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
-                   quoted: bool = True) -> DataFrame:
+                   quoted: bool = True, stream: bool = False) -> DataFrame:
     """Headerless typed scan. ``quoted=False`` disables quote handling entirely,
-    so a quoted comma splits the field as in plain ``split`` based readers."""
-    reader = spark.read.schema(schema).option("sep", sep).option("header", "false")
+    so a quoted comma splits the field as in plain ``split`` based readers.
+    ``stream`` reads files as they arrive in the folder ``path``."""
+    reader = (spark.readStream if stream else spark.read).schema(schema).option("sep", sep).option("header", "false")
     if not quoted:
         return reader.option("quote", "").csv(path)
     for key, value in CSV_ROUND_TRIP.items():

@@ -65,10 +65,29 @@ def _as_text(c) -> Column:
     return F.coalesce(col.cast("string"), F.lit(""))
 
 
+def escape_line_breaks(text: Column) -> Column:
+    """Text that fits one line: line breaks as ``\\n`` and ``\\r``, backslashes doubled."""
+    for raw, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(raw), F.lit(escaped))
+    return text
+
+
+def restore_line_breaks(text: Column) -> Column:
+    """The text that :func:`escape_line_breaks` was given."""
+    def restored(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+
+    # Between doubled backslashes, a single one always starts an escaped line break.
+    return F.array_join(F.transform(F.split(text, r"\\\\", -1), restored), "\\")
+
+
 def key_value_line(keys: list, values: list, sep: str = ";") -> Column:
-    """``k1;k2<TAB>v1;v2``: each side packed with ``sep``; null fields stay empty."""
-    return F.concat(F.concat_ws(sep, *[_as_text(k) for k in keys]), F.lit("\t"),
-                    F.concat_ws(sep, *[_as_text(v) for v in values]))
+    """``k1;k2<TAB>v1;v2``: each side packed with ``sep``; null fields stay empty.
+
+    Line breaks are escaped, so every row is one line.
+    """
+    return escape_line_breaks(F.concat(F.concat_ws(sep, *[_as_text(k) for k in keys]), F.lit("\t"),
+                                       F.concat_ws(sep, *[_as_text(v) for v in values])))
 
 
 def write_key_value(df: DataFrame, keys: list, values: list, path: str,

@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from quarry.session import new_output_dir
+from quarry.sources.delimited import (ACCOUNT_SCHEMA, feed_rejects, feed_sales, read_delimited,
+                                      with_feed_fields)
 from quarry.streaming import aggregates as agg
 from quarry.streaming import sinks
 from quarry.streaming.sources import (ACCOUNT_STREAM_SCHEMA, LINE_STREAM_SCHEMA, stream_parquet,
-                                      stream_table)
+                                      stream_table, stream_text)
 
 WINDOW_KEYS = ["bank_name", "window_start"]
 
@@ -84,6 +87,40 @@ def word_count_snapshots_job(spark: SparkSession, source: str, prefix: str, chec
                        trigger or {"processingTime": "5 seconds"})
 
 
+def feed_sales_totals(spark: SparkSession, source: str, out_dir: str, rejects_dir: str,
+                      checkpoint: str) -> DataFrame:
+    """Sales lines, total and last date per store over all feed files that arrived in ``source``.
+
+    Each call takes in the files that are new since the last one with this
+    ``checkpoint``. Lines that are no header, sales or feature record go to
+    ``rejects_dir`` as text.
+    """
+    nowhere = {"file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("long")}
+    parsed = with_feed_fields(stream_text(spark, source).withColumns(nowhere))
+    totals = feed_sales(parsed).groupBy("store").agg(
+        F.count("*").alias("n_lines"), F.sum("weekly_sales").alias("total"),
+        F.max("date").alias("last_date"))
+    sinks.run_available(feed_rejects(parsed).select("line"),
+                        sinks.batch_folders(rejects_dir, text=True), f"{checkpoint}/rejects", "append")
+    sinks.run_available(totals, sinks.batch_folders(out_dir), f"{checkpoint}/totals", "complete")
+    return sinks.latest_snapshot(spark, out_dir)
+
+
+ACCOUNT_FILE_SCHEMA = StructType([StructField("account_id", LongType()), *ACCOUNT_SCHEMA.fields])
+
+
+def load_new_accounts(spark: SparkSession, source: str, out_dir: str, checkpoint: str) -> DataFrame:
+    """Add accounts from comma-separated files in ``source`` to the table ``out_dir``, each once.
+
+    The ids seen are kept as state in ``checkpoint`` without a time limit, so a
+    record delivered again adds no row, however late and after any restart.
+    """
+    accounts = read_delimited(spark, source, ACCOUNT_FILE_SCHEMA, stream=True)
+    sinks.run_available(accounts.dropDuplicates(["account_id"]), sinks.batch_folders(out_dir),
+                        checkpoint, "append")
+    return spark.read.parquet(out_dir).drop(sinks.BATCH_COL)
+
+
 def read_word_count_snapshot(spark: SparkSession, prefix: str, batch_id: int | None = None
                              ) -> DataFrame:
     """The snapshot of ``batch_id`` under ``prefix`` (the last one when not given)."""

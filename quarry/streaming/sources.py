@@ -55,7 +55,7 @@ def stream_table(spark: SparkSession, tables: str, name: str, schema: StructType
 
 def stream_text(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of text files arriving in ``folder``, as column ``line``."""
-    return spark.readStream.text(folder).withColumnRenamed("value", "line")
+    return spark.readStream.option("lineSep", "\n").text(folder).withColumnRenamed("value", "line")
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType, sep: str = ",") -> DataFrame:

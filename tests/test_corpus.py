@@ -17,6 +17,7 @@ from tests.oracle import assert_matches_sql
     ("tfidf_scores", corpus.TFIDF_SCORES_SQL),
     ("tfidf_corpus", corpus.TFIDF_SCORES_SQL),
     ("top_tfidf_terms", corpus.TOP_TFIDF_TERMS_SQL),
+    ("corpus_keyword_search", corpus.CORPUS_KEYWORD_SEARCH_SQL),
     ("corpus_documents", corpus.CORPUS_DOCUMENTS_SQL),
     ("approx_frequent_terms", corpus.FREQUENT_TERMS_SQL),
 ])

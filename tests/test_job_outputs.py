@@ -8,6 +8,7 @@ import pytest
 
 from quarry.plans import accounts, corpus, sales
 from quarry.session import table_path
+from quarry.sources.delimited import ACCOUNT_SCHEMA
 from quarry.sources.sinks import write_json
 
 
@@ -56,3 +57,18 @@ def test_feed_job_reads_raw_files_like_the_table(spark, sf01, scratch):
     from_table = sales.sales_fuel_report_job(spark, table_path(sf01, "store_feed"),
                                              os.path.join(scratch, "o2"), report=lambda _: None)
     assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
+
+
+def test_line_breaks_in_keys_survive_line_outputs(spark, scratch):
+    # Made-up names with line breaks and backslashes.
+    names = ["New\nTown", "a\r\nb", "back\\slash", "\\n", "\\\n\\\\r", "tab\tand;more", "plain"]
+    rows = [(name, 1, "word") for name in names]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    lines.write.parquet(table_path(scratch, "corpus_lines"))
+    back = corpus.term_counts_job(spark, scratch, os.path.join(scratch, "terms")).collect()
+    assert sorted(r.doc for r in back) == sorted(names)
+    people = [("x", "y", 5.0, "s", name, "01/02/1983", "b") for name in names]
+    table = table_path(scratch, "accounts")
+    spark.createDataFrame(people, ACCOUNT_SCHEMA).write.parquet(table)
+    report = accounts.city_balance_report_job(spark, table, os.path.join(scratch, "cities")).collect()
+    assert sorted(r.city for r in report) == sorted(names) and {r.n for r in report} == {1}

@@ -129,3 +129,29 @@ def test_watermark_drops_rows_far_behind(spark, sf01):
     assert set(marked) <= set(plain)
     # Some rows stamped hours before their neighbours arrive after the watermark passed them.
     assert marked != plain
+
+
+def test_file_jobs_resume_without_losing_or_repeating_rows(spark, scratch):
+    # Made-up feed lines and account records.
+    def feed():
+        return jobs.feed_sales_totals(spark, f"{scratch}/feed", f"{scratch}/totals",
+                                      f"{scratch}/bad", f"{scratch}/feed-state").collect()
+
+    def put(rows, folder):
+        spark.createDataFrame([(r,) for r in rows], "line string").coalesce(1).write.mode("append").text(
+            f"{scratch}/{folder}")
+
+    put(["Store,Dept,Date,Sales,Holiday", "1,2,2010-02-05,10.5,FALSE", "broken,line"], "feed")
+    assert [tuple(r) for r in feed()] == [(1, 1, 10.5, "2010-02-05")]
+    put(["1,3,2010-02-12,NaN,TRUE\r", "x,3,2010-02-12,2,TRUE"], "feed")
+    assert {tuple(r) for r in feed()} == {(1, 2, 10.5, "2010-02-12"), (None, 1, 2.0, "2010-02-12")}
+    assert [r.value for r in spark.read.text(f"{scratch}/bad").collect()] == ["broken,line"]
+
+    def load():
+        return sorted(r.account_id for r in jobs.load_new_accounts(
+            spark, f"{scratch}/accounts", f"{scratch}/table", f"{scratch}/account-state").collect())
+
+    put(["1,a,b,2.5,s,c,01/02/1983,k", "2,a,b,2.5,s,c,01/02/1983,k"], "accounts")
+    assert load() == [1, 2]
+    put(["2,a,b,2.5,s,c,01/02/1983,k", "3,a,b,2.5,s,c,01/02/1983,k"], "accounts")
+    assert load() == [1, 2, 3]
