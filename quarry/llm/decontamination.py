@@ -1,14 +1,15 @@
 """Find passages of a benchmark inside documents, with built-in functions only.
 
 Windows as long as a benchmark item are cut where a document shares a word
-shingle with that item. Their SimHash fingerprints are matched with those of
-the items by blocks: of two fingerprints within the radius, one block at least
-is equal, so none is missed. The weighted shingles of both texts then decide.
+shingle with that item. Their shingles are joined with those of the items, so
+every window and item with a common shingle is compared by the weight they share.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.staging import saved, text_or_empty
@@ -17,9 +18,6 @@ from quarry.session import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 11
-_BITS = 64
-_FIELDS = 0x0001000100010001  # four counters of 16 bits
 
 
 def words_of(text: Column) -> Column:
@@ -34,37 +32,22 @@ def _shingles(words: Column, size: int) -> Column:
         word, *[F.get(words, i + k) for k in range(1, size)]))
 
 
-def _fingerprints(windows: DataFrame, key: list[str]) -> DataFrame:
-    """SimHash per ``key`` of the words in ``words``: the bits that most word hashes have.
+def _starts_between(windows: DataFrame) -> DataFrame:
+    """Add the starts between neighbouring ones that are less than a window apart.
 
-    Sixteen sums hold four bit counts each.
+    Where words were put in or left out, the parts of a passage ask for different
+    starts, and the best window may begin between them.
     """
-    words = windows.select(*key, F.explode("words").alias("word"))
-    words = words.select(*key, F.xxhash64("word").alias("hash"))
-    sums = [F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(F.lit(_FIELDS))).alias(f"s{k}")
-            for k in range(16)]
-    counted = words.groupBy(*key).agg(F.count("*").alias("n"), *sums)
-    print_bits = F.lit(0).cast("long")
-    for bit in range(_BITS):
-        count = F.shiftrightunsigned(f"s{bit % 16}", bit // 16 * 16).bitwiseAND(F.lit(0xFFFF))
-        value = F.lit(1 << bit if bit < 63 else -(1 << 63)).cast("long")
-        print_bits = print_bits.bitwiseOR(F.when(2 * count > F.col("n"), value).otherwise(F.lit(0)))
-    return counted.select(*key, print_bits.alias("print"))
-
-
-def _blocks(fingerprints: DataFrame, radius: int) -> DataFrame:
-    """A row for each of ``radius + 1`` blocks of bits."""
-    edges = [_BITS * i // (radius + 1) for i in range(radius + 2)]
-    blocks = [F.struct(F.lit(i).alias("block"),
-                       F.shiftrightunsigned("print", a).bitwiseAND(F.lit((1 << b - a) - 1)).alias("bits"))
-              for i, (a, b) in enumerate(zip(edges, edges[1:]))]
-    return fingerprints.select("*", F.inline(F.array(*blocks)))
+    text = ["doc_id", "text_hash", "n_words"]
+    following = F.lead("start").over(Window.partitionBy(*text).orderBy("start"))
+    last = F.when(following - F.col("start") < F.col("n_words"), following - 1)
+    return (windows.withColumn("last", F.coalesce(last, F.col("start")))
+            .select(*text, F.explode(F.sequence("start", "last")).alias("start")))
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY,
-                      shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS,
-                      doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
-                      item_text: str = "text") -> DataFrame:
+                      shingle_words: int = SHINGLE_WORDS, doc_id: str = "doc_id", text: str = "text",
+                      item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Where documents hold a benchmark item: ``doc_id``, ``item_id``, ``start``, ``n_words``,
     ``similarity``; the best window of each document and item.
 
@@ -104,6 +87,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = SIM
                             F.greatest(F.col("place") - F.col("item_place"), F.lit(0)).alias("start"))
                     .distinct(), "window-places")
     holders, _ = checked_broadcast(windows.select("doc_id", "text_hash").distinct())
+    windows = _starts_between(windows)
     held = rows.join(holders, ["doc_id", "text_hash"], "left_semi").dropDuplicates(
         ["doc_id", "text_hash"]).select("doc_id", "text_hash", words_of("text").alias("all_words"))
     key = ["doc_id", "text_hash", "start", "n_words"]
@@ -111,28 +95,26 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, similarity: float = SIM
                     .select(*key, F.slice("all_words", F.col("start") + 1, F.col("n_words"))
                             .alias("words")), "windows")
 
-    item_prints = _blocks(_fingerprints(wanted, ["item_id", "n_words"]), radius)
-    item_prints = item_prints.withColumnRenamed("print", "item_print")
-    near = (_blocks(_fingerprints(windows, key), radius)
-            .join(item_prints, ["block", "bits", "n_words"])
-            .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-            .select(*key, "item_id").distinct())
-
     weights = item_shingles.groupBy("size", "shingle").agg(
         (1 / F.count_distinct("item_id")).alias("weight"))
-    own = item_shingles.select("item_id", "size", "shingle").distinct().join(
+    weights, _ = checked_broadcast(weights)
+    own = item_shingles.select("item_id", "n_words", "size", "shingle").distinct().join(
         weights, ["size", "shingle"])
-    totals = own.groupBy("item_id").agg(F.sum("weight").alias("item_weight"))
-    inside = (shingled(windows, *key).where(f"size = least(n_words, {shingle_words})")
-              .select(*key, "size", "shingle").distinct()
-              .join(weights, ["size", "shingle"], "left").fillna(1.0, ["weight"]))
-    scored = (near.join(inside, key)
-              .join(own.select("item_id", "size", "shingle", F.lit(True).alias("shared")),
-                    ["item_id", "size", "shingle"], "left")
-              .groupBy(*key, "item_id").agg(
-                  F.sum("weight").alias("all"),
-                  F.sum(F.when(F.col("shared"), F.col("weight")).otherwise(0.0)).alias("both"))
-              .join(totals, "item_id")
+    own, _ = checked_broadcast(own)
+    totals = own.groupBy("item_id", "n_words").agg(F.sum("weight").alias("item_weight"))
+    size = F.least("n_words", F.lit(shingle_words))
+    inside = reduce(DataFrame.union, [
+        windows.where((size == n) & (F.size("words") >= n)).select(
+            *key, F.lit(n).alias("size"),
+            F.explode(F.array_distinct(_shingles(F.col("words"), n))).alias("shingle"))
+        for n in sizes])
+    # The similarity is at most the shared part of the item's own weight.
+    near = saved(inside.join(own, ["n_words", "size", "shingle"]).groupBy(*key, "item_id")
+                 .agg(F.sum("weight").alias("both")).join(totals, ["item_id", "n_words"])
+                 .where(F.col("both") >= similarity * F.col("item_weight") - 1e-9), "near-windows")
+    scored = (inside.join(near.select(*key).distinct(), key)
+              .join(weights, ["size", "shingle"], "left").fillna(1.0, ["weight"])
+              .groupBy(*key).agg(F.sum("weight").alias("all")).join(near, key)
               .withColumn("similarity", F.col("both") / (F.col("all") + F.col("item_weight")
                                                          - F.col("both"))))
     return (scored.where(F.col("similarity") >= similarity - 1e-9).groupBy("doc_id", "item_id")
