@@ -24,10 +24,14 @@ BLOCK_TAGS = frozenset(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section "
     "summary table tbody td tfoot th thead title tr ul".split())
-HIDDEN_TAGS = frozenset("button canvas head iframe noscript object option script select style svg "
-                        "template textarea title".split())
+HIDDEN_TAGS = frozenset("button canvas datalist head iframe noscript object option script select "
+                        "style svg template textarea title".split())
+# Any other element ends a head without an end tag.
+HEAD_TAGS = frozenset("noscript script style template title".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 ARTICLE_TAGS = frozenset("article main".split())
+# Controls never hold articles or page furniture, so one left open ends where these start.
+CONTROL_TAGS = frozenset("button datalist option select".split())
 # Elements without an end tag never hold text.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE_NAMES = re.compile(
@@ -35,7 +39,7 @@ FURNITURE_NAMES = re.compile(
     r"disclaimer|disqus|footer|login|masthead|menu|modal|nav\w*|newsletter|notice|pagination|popup|"
     r"promo\w*|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
-PLAIN, ARTICLE, FURNITURE = 0, 1, 2
+PLAIN, ARTICLE, FURNITURE, HIDDEN = 0, 1, 2, 3
 
 # Labelled pages: each block's surroundings, words, linked words, and 1 for main text.
 LABELLED_PAGES = [
@@ -61,16 +65,27 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks, self._parts, self._linked = [], [], 0
-        self._open, self._hidden, self._links = [], 0, 0
+        self._open, self._hidden, self._links = [], False, 0
 
     def _flush(self):
         text = " ".join("".join(self._parts).split())
         if text:
-            kinds = [kind for _, kind in self._open if kind != PLAIN]
+            kinds = [kind for _, kind in self._open if kind in (ARTICLE, FURNITURE)]
             self.blocks.append((text, kinds[-1] if kinds else PLAIN, len(text.split()),
                                 self._linked))
         self._parts, self._linked = [], 0
 
+    def _keep_open(self, elements: list):
+        self._open = elements
+        self._hidden = any(kind == HIDDEN for _, kind in elements)
+
+    def _close(self, tag: str):
+        """End the innermost ``tag`` and all that was left open inside it."""
+        for at in range(len(self._open) - 1, -1, -1):
+            if self._open[at][0] == tag:
+                self._keep_open(self._open[:at])
+                break
+
     def _kind(self, tag: str, attrs: list) -> int:
         inside = any(kind == ARTICLE for _, kind in self._open)
         if any(kind == FURNITURE for _, kind in self._open):
@@ -90,12 +105,20 @@ class _Blocks(HTMLParser):
             self._parts.append(" ")
         if tag in VOID_TAGS and tag != "hr":
             return
-        if tag in HIDDEN_TAGS:
-            self._hidden += 1
         if tag in BLOCK_TAGS:
             self._flush()
-            if tag == "body":
-                self._hidden = 0
+        if tag not in HEAD_TAGS and self._open and self._open[-1][0] == "head":
+            self._close("head")
+        if tag == "body":
+            self._keep_open([e for e in self._open if e[1] != HIDDEN])
+        elif tag in ARTICLE_TAGS or tag in FURNITURE_TAGS:
+            self._keep_open([e for e in self._open if e[0] not in CONTROL_TAGS])
+        elif tag == "option" and self._open and self._open[-1][0] == tag:
+            self._close(tag)
+        if tag in HIDDEN_TAGS:
+            self._open.append((tag, HIDDEN))
+            self._hidden = True
+        elif tag in BLOCK_TAGS:
             if tag not in ("p", "hr"):
                 self._open.append((tag, self._kind(tag, attrs)))
             elif self._kind(tag, attrs) == FURNITURE and tag == "p":
@@ -110,14 +133,10 @@ class _Blocks(HTMLParser):
             self._flush()
 
     def handle_endtag(self, tag):
-        if tag in HIDDEN_TAGS:
-            self._hidden = max(0, self._hidden - 1)
         if tag in BLOCK_TAGS:
             self._flush()
-            for at in range(len(self._open) - 1, -1, -1):
-                if self._open[at][0] == tag:
-                    del self._open[at:]
-                    break
+        if tag in BLOCK_TAGS or tag in HIDDEN_TAGS:
+            self._close(tag)
         if tag == "a":
             self._links = 0
 

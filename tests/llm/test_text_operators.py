@@ -103,3 +103,21 @@ def test_main_text_of_a_page_with_furniture(spark):
     got = {r.page_id: r.main_text for r in extract_main_text(pages).collect()}
     assert got == {1: "Café & bar\nFirst bold part goes on.\nUnclosed second part.",
                    2: "", 3: "", 4: ""}
+
+
+def test_elements_left_open_do_not_hide_the_article(spark):
+    article = "<article><p>The mill by the river opens again after years of repair.</p></article>"
+    plain = "<p>The mill by the river opens again after years of repair.</p>"
+    pages = ["<select><option>A<option>B</select>" + article,
+             "<select><option>A<option>B</select>" + plain,
+             "<form><select><optgroup><option>A<option>B</form>" + plain,
+             "<datalist><option>A<option>B</datalist>" + plain,
+             "<div><button>Share</div>" + plain,
+             "<button>Share" + article,
+             "<button><div>Share</div></button><select><option>A</option></select>" + plain]
+    pages = [f"<body>{page}</body>" for page in pages] + ["<head><title>Mill</title>" + plain]
+    rows = spark.createDataFrame(list(enumerate(pages)),
+                                 "page_id long, html string")
+    got = {r.page_id: r.main_text for r in extract_main_text(rows).collect()}
+    text = "The mill by the river opens again after years of repair."
+    assert got == dict.fromkeys(range(len(pages)), text)
