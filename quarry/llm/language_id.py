@@ -3,7 +3,7 @@
 A text becomes a normalised TF-IDF vector of its letter trigrams, hashed to a
 fixed number of places. Each language has a few centroids, found by clustering
 sample vectors. The text gets the language of the centroid with the highest
-cosine, and is rejected if even that is far away.
+cosine, and is rejected if even that is too far away for a text of its length.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from quarry.session import read_table
 
 SAMPLE_PER_LANGUAGE = 500  # texts whose vectors are clustered
 CENTROIDS = 4
+CALIBRATED_PER_LANGUAGE = 150  # texts whose beginnings show what cosines to expect
+BEGINNINGS = [1 << k for k in range(4, 14)]  # characters
 PLACES = 4096
 UNKNOWN = "und"
 _CHUNK_BYTES = 1 << 18
@@ -53,12 +55,16 @@ def trigram_counts(texts: pa.Array):
 
 @dataclass
 class LanguageModel:
-    """Centroids with their languages, trigram weights and the least accepted cosine."""
+    """Centroids with their languages, trigram weights, and the least accepted cosine by length.
+
+    ``least`` has a value for each of ``sizes``, numbers of different trigrams.
+    """
 
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
-    least: float
+    sizes: np.ndarray
+    least: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         """Unit vectors of damped, weighted counts; texts without trigrams stay zero."""
@@ -66,6 +72,38 @@ class LanguageModel:
         return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+    def accepted(self, counts: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """Whether the best cosine of each text is enough for its number of different trigrams."""
+        sizes = np.log1p((counts > 0).sum(1))
+        return cosines >= np.interp(sizes, np.log1p(self.sizes), self.least)
+
+
+def _calibrate(model: LanguageModel, texts: dict[str, list[str]]):
+    """Set the least accepted cosines from the beginnings of labelled texts.
+
+    Short texts are far from every centroid, so each length has its own limit:
+    half-way between what nearly all texts reach and what hardly any reaches
+    with the other languages. Where these overlap, it is half of the first.
+    """
+    sizes, least = [0.0], [0.0]
+    languages = np.array(model.languages)
+    for length in BEGINNINGS:
+        found = []
+        for lang, own in texts.items():
+            cut = [t[:length] for t in own if len(t) >= length]
+            for _, counts in trigram_counts(pa.array(cut, pa.string())):
+                cosines = model.vectors(counts) @ model.centroids.T
+                others = cosines[:, languages != lang].max(1, initial=0.0)
+                found.append(np.stack([(counts > 0).sum(1), cosines.max(1), others]))
+        if found:
+            n, best, others = np.concatenate(found, 1)
+            low, high = np.quantile(best, 0.01), np.quantile(others, 0.99)
+            if np.median(n) > sizes[-1]:
+                sizes.append(float(np.median(n)))
+                least.append(float((low + high) / 2 if high < low else low / 2))
+    model.sizes, model.least = np.array(sizes), np.array(least)
+
+
 def _clusters(rows: np.ndarray, size: int) -> np.ndarray:
     """Unit centroids by k-means under the cosine, started from spread-out rows."""
     chosen = [rows[0]]
@@ -104,8 +142,9 @@ def train_language_model(training: DataFrame, sample: int = SAMPLE_PER_LANGUAGE,
                             [F.xxhash64("doc_id"), F.col("doc_id")], sample)
     texts = (training.join(F.broadcast(drawn.select("doc_id").distinct()), "doc_id")
              .select("doc_id", "lang", "text").toPandas().sort_values(["lang", "doc_id"]))
-    model = LanguageModel([], np.zeros((0, PLACES), np.float32), weights.astype(np.float32), 0.0)
-    fits = []
+    model = LanguageModel([], np.zeros((0, PLACES), np.float32), weights.astype(np.float32),
+                          np.zeros(1), np.zeros(1))
+    calibrated = {}
     for lang, own in texts.groupby("lang"):
         rows = np.concatenate([model.vectors(c) for _, c in
                                trigram_counts(pa.array(own["text"], pa.string()))])
@@ -114,9 +153,8 @@ def train_language_model(training: DataFrame, sample: int = SAMPLE_PER_LANGUAGE,
             found = _clusters(rows, centroids)
             model.languages += [lang] * len(found)
             model.centroids = np.concatenate((model.centroids, found))
-            fits.append((rows @ found.T).max(1))
-    if fits:
-        model.least = float(np.quantile(np.concatenate(fits), 0.01)) / 4
+            calibrated[lang] = own["text"].iloc[::-(-len(own) // CALIBRATED_PER_LANGUAGE)].tolist()
+    _calibrate(model, calibrated)
     return model
 
 
@@ -125,8 +163,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     A null text or one without a letter is ``und`` with score 0, and rejected.
     Other texts get the nearest centroid's language, and are rejected if the
-    cosine is below a quarter of what nearly all training texts reach. Columns
-    of these names are replaced.
+    cosine is below the model's limit for their length. Columns of these names
+    are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop("lang_pred", "score", "rejected")
@@ -139,18 +177,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
             texts = batch.column(batch.schema.get_field_index(text)).fill_null("")
             named = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
             best, score = np.zeros(len(texts), int), np.zeros(len(texts))
+            near = np.zeros(len(texts), bool)
             if model.languages:
                 for first, counts in trigram_counts(texts):
                     cosines = model.vectors(counts) @ model.centroids.T
                     best[first:first + len(counts)] = cosines.argmax(1)
                     score[first:first + len(counts)] = cosines.max(1)
+                    near[first:first + len(counts)] = model.accepted(counts, cosines.max(1))
             else:
                 named = np.zeros(len(texts), bool)
             names = np.array([*model.languages, UNKNOWN], object)
             score = np.where(named, np.clip(score, 0, 1), 0.0)
             columns = dict(zip(batch.schema.names, batch.columns)) | {
                 "lang_pred": pa.array(names[np.where(named, best, -1)], pa.string()),
-                "score": pa.array(score), "rejected": pa.array(~named | (score < model.least))}
+                "score": pa.array(score), "rejected": pa.array(~(named & near))}
             yield pa.RecordBatch.from_pydict(columns)
 
     return docs.mapInArrow(identify, schema)

@@ -1,8 +1,12 @@
 """Attribution, toxicity, languages, fingerprints and page text on small and held-out rows."""
 
+import base64
 import hashlib
+import random
+import string
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm.chunk_fingerprints import compare_edits, fingerprint_documents
@@ -62,6 +66,21 @@ def test_languages_of_odd_rows(spark, odd_documents):
     assert {r.lang_pred for r in identify_languages(odd_documents, none).collect()} == {"und"}
 
 
+def test_long_texts_in_no_known_language_are_rejected(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", "lang")
+    known = train_language_model(language_training_rows(docs).where("lang <> 'de'"))
+    long = docs.where("length(text) > 1000 and lang is not null")
+    rejected = {r.lang: r.share for r in identify_languages(long, known).groupBy("lang").agg(
+        F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+    assert rejected.pop("de") > 0.95 and max(rejected.values()) < 0.01, rejected
+    # Made-up texts of random letters and of encoded random bytes.
+    draw = random.Random(3)
+    noise = ["".join(draw.choices(string.ascii_lowercase + "   ", k=n)) for n in (1500, 3000)]
+    noise.append(base64.b64encode(draw.randbytes(2250)).decode())
+    rows = spark.createDataFrame(list(enumerate(noise)), "doc_id long, text string")
+    assert all(r.rejected for r in identify_languages(rows, known).collect())
+
+
 def test_edits_are_made_in_descending_order(spark, odd_documents):
     docs = odd_documents.dropDuplicates(["doc_id"])
     rows = sorted(((r.doc_id, r.text or "") for r in docs.collect()), reverse=True)
