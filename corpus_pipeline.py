@@ -23,8 +23,23 @@ from quarry.operators.relational import checked_broadcast
 from quarry.session import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(checked_broadcast(ids.select("doc_id").distinct())[0], "doc_id", "left_anti")
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """One row of each id and text, with ``row_id``: the id, or a hash for further texts under it."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
+    repeated, _ = checked_broadcast(repeated.select("doc_id"))
+    several = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    first = several.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("first"))
+    row_id = (F.when(F.xxhash64("text") == F.col("first"), F.col("doc_id").cast("long"))
+              .otherwise(F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)))
+    several = several.join(first, "doc_id").withColumn("row_id", row_id).drop("first")
+    return docs.join(repeated, "doc_id", "left_anti").withColumn(
+        "row_id", F.col("doc_id").cast("long")).unionByName(several)
+
+
+def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop the rows whose ``row_id`` is a ``doc_id`` of ``ids``."""
+    ids, _ = checked_broadcast(ids.select(F.col("doc_id").alias("row_id")).distinct())
+    return rows.join(ids, "row_id", "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,13 +49,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group, and one row of each repeated id."""
-    later = similar_groups(docs).where("component_id < doc_id")
-    left = _without(docs, later)
-    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
-    repeated, _ = checked_broadcast(repeated.select("doc_id"))
-    return left.join(repeated, "doc_id", "left_anti").unionByName(
-        left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    """Keep the first document of each near-duplicate group; texts that share an id are compared too."""
+    rows = _told_apart(docs)
+    later = similar_groups(rows, doc_id="row_id").where("component_id < doc_id")
+    return _without(rows, later).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +64,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark table."""
-    leaks = benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
-    return _without(docs, leaks).select(docs.columns)
+    rows = _told_apart(docs)
+    leaks = benchmark_matches(rows, read_table(spark, sf_dir, "benchmark"), doc_id="row_id")
+    return _without(rows, leaks).select(docs.columns)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The corpus pipeline on a small table: each stage removes what it should and nothing else."""
 
 import corpus_pipeline
+from tests.llm.conftest import prose
 
 
 def test_stages_on_a_small_table(spark, sf001):
@@ -22,3 +23,14 @@ def test_odd_rows(spark, odd_documents, sf001):
     for name, stage in corpus_pipeline.STAGES[1:4]:
         docs = corpus_pipeline.saved(stage(spark, docs, sf001), "odd")
     assert sorted(r.doc_id for r in docs.collect()) == [1, 2, 3, 5, 7, 8, 9]
+
+
+def test_different_texts_under_one_id_stay(spark, sf001):
+    leak = spark.read.parquet(f"{sf001}/benchmark.parquet").first().text
+    texts = [(1, prose(1, 90)), (4, prose(1, 90)), (4, prose(2, 90)), (4, prose(3, 90)),
+             (4, prose(3, 90)), (6, leak), (6, prose(4, 90))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    docs = corpus_pipeline.keep_one_of_each_group(spark, docs, sf001)
+    docs = corpus_pipeline.drop_benchmark_leaks(spark, docs, sf001)
+    assert sorted(tuple(r) for r in docs.collect()) == sorted(
+        [(1, prose(1, 90)), (4, prose(2, 90)), (4, prose(3, 90)), (6, prose(4, 90))])
