@@ -12,9 +12,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.operators import ml
+from quarry.operators.relational import union_all
 from quarry.session import checkpointed, read_table, table_path
+from quarry.sources.delimited import read_delimited
 
 # The census feature columns in table order: categorical text, then integers.
 CENSUS_STRING_FEATURES = [
@@ -116,6 +119,13 @@ SELECT col AS "column", val AS value, count(*)::BIGINT AS n,
 FROM u GROUP BY col, val
 """
 
+WEIGHTED_INCOME_SHARE_SQL = """
+SELECT education, sex, count(*)::BIGINT AS n, sum(instance_weight) AS population,
+       coalesce(sum(instance_weight) FILTER (WHERE contains(income, '+')), 0)
+       / nullif(sum(instance_weight), 0) AS high_share
+FROM census_income GROUP BY CUBE (education, sex)
+"""
+
 # ------------------------------------------------------------ operators
 
 
@@ -191,8 +201,57 @@ def income_classifier_job(spark: SparkSession, census_path: str, k: int = 35,
     return scored
 
 
+# Text that counts as a number in headerless files.
+NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*\z"
+
+
+def weighted_shares(census: DataFrame, by: list[str]) -> DataFrame:
+    """Rows, population and share of high incomes for every combination of ``by``, with subtotals.
+
+    Columns that a subtotal runs over are null. A null in the data has rows of its own.
+    Rows are added up per full combination first, and the few results again per subtotal.
+    """
+    high = F.when(F.col("income").contains("+"), F.col("instance_weight")).otherwise(0.0)
+    groups = census.groupBy(*by).agg(F.count("*").alias("n"), F.sum("instance_weight").alias("population"),
+                                     F.sum(high).alias("high"))
+    return groups.cube(*by).agg(
+        F.sum("n").alias("n"), F.sum("population").alias("population"),
+        F.try_divide(F.sum("high"), F.sum("population")).alias("high_share"))
+
+
+def profile_columns(spark: SparkSession, files: dict[str, str], columns: list[str], drop=()) -> DataFrame:
+    """Profile the columns of headerless comma-separated files, whose kinds are inferred.
+
+    ``files`` names each data set's path, and ``columns`` the fields in order. A
+    column holds numbers if all its values in that data set are decimal numbers. Distinct
+    values are found first, so each is inspected once however often it occurs.
+    """
+    schema = StructType([StructField(c, StringType()) for c in columns])
+    kept = [c for c in columns if c not in drop]
+    rows = union_all(*[read_delimited(spark, path, schema).select(F.lit(name).alias("dataset"), *kept)
+                       for name, path in files.items()])
+    values = checkpointed(rows.unpivot("dataset", kept, "column", "value")
+                          .groupBy("dataset", "column", "value").agg(F.count("*").alias("n")))
+    kinds = values.groupBy("dataset", "column").agg(
+        F.bool_and(F.coalesce(F.col("value").rlike(NUMBER), F.lit(False))).alias("is_number"))
+    number = F.when(F.col("is_number"), F.trim("value").try_cast("double"))
+    found = values.join(kinds, ["dataset", "column"]).withColumn("number", number)
+    return found.groupBy("dataset", "column", "is_number").agg(
+        F.count_distinct("number").alias("numbers"), F.count_distinct("value").alias("texts"),
+        F.min("number").alias("min"), F.max("number").alias("max"),
+        (F.sum(F.col("number") * F.col("n")) / F.sum("n")).alias("mean")).select(
+        "dataset", "column", F.when(F.col("is_number"), "number").otherwise("text").alias("kind"),
+        F.when(F.col("is_number"), F.col("numbers")).otherwise(F.col("texts")).alias("n_distinct"),
+        "min", "max", "mean")
+
+
 # ------------------------------------------------------------ queries
 
+def weighted_income_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated population and share of high incomes by education and sex, with subtotals."""
+    return weighted_shares(read_table(spark, tables, "census_income"), ["education", "sex"])
+
+
 def class_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Census records per data set and income class."""
     census = read_table(spark, tables, "census_income")

@@ -158,8 +158,11 @@ def tfidf_text_files_job(spark: SparkSession, input_dir: str, output_dir: str,
 
     Writes ``term;doc<TAB>score`` lines to ``output_dir``, replacing earlier
     output, and returns the scores read back. Files are read line by line, so
-    large files are split across tasks.
+    large files are split across tasks. ``n_docs`` defaults to the number of files,
+    empty ones included.
     """
+    if n_docs is None:
+        n_docs = len(spark.read.text(input_dir).inputFiles())
     lines = read_text_corpus(spark, input_dir)
     scores = tf.tfidf(lines, n_docs, doc="doc", text="line")
     write_lines(scores, key_value_line(["term", "doc"], ["tfidf"]), output_dir, mode="overwrite")

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as g
+from quarry.operators.influence import influence
 from quarry.operators.relational import top_k
 from quarry.session import checkpointed, new_output_dir, read_table, table_path
+from quarry.sources.sinks import escape_line_breaks, restore_line_breaks
 from quarry.sources.text import adjacency_nodes, parse_adjacency
 
 # ------------------------------------------------------------------ SQL
@@ -138,8 +140,8 @@ def bfs_job(spark: SparkSession, input_path: str, output_dir: str, start: str =
             depth: int = 6, own_output: bool = False) -> DataFrame:
     """Hop distances from ``start`` over adjacency-list text, written as adjacency text.
 
-    Each output line is ``node<TAB>distance;n1 n2 ...``. With ``own_output``
-    this job reads such lines as input; other input keeps every name as it is,
+    Each output line is ``node<TAB>distance;n1 n2 ...``, with line breaks and
+    backslashes escaped. With ``own_output`` this job reads such lines as input; other input keeps every name as it is,
     semicolons included. Returns ``id, distance`` read back from the output.
     """
     lines = _read_adjacency(spark, input_path)
@@ -150,10 +152,10 @@ def bfs_job(spark: SparkSession, input_path: str, output_dir: str, start: str =
     out = result.join(neighbours, "id", "left")
     line = F.concat(F.col("id"), F.lit("\t"), F.col("distance").cast("string"), F.lit(";"),
                     F.coalesce("adj", F.lit("")))
-    out.select(line.alias("value")).write.mode("overwrite").text(output_dir)
+    out.select(escape_line_breaks(line).alias("value")).write.mode("overwrite").text(output_dir)
     back = spark.read.text(output_dir)
     parts = F.split("value", "\t", 2)
-    return back.select(F.get(parts, 0).alias("id"),
+    return back.select(restore_line_breaks(F.get(parts, 0)).alias("id"),
                        F.substring_index(F.get(parts, 1), ";", 1).cast("int").alias("distance"))
 
 
@@ -291,3 +293,13 @@ def review_graph_report_job(spark: SparkSession, tables: str, output_dir: str) -
 def review_graph_report(spark: SparkSession, tables: str) -> DataFrame:
     """The whole graph job over the review tables, written to a fresh folder."""
     return review_graph_report_job(spark, tables, new_output_dir(spark, "review-graph"))
+
+
+def friend_influence(spark: SparkSession, tables: str) -> DataFrame:
+    """Influence of every reviewer: who is listed as a friend by influential ones is influential."""
+    users = read_table(spark, tables, "reviewers")
+    ids = users.select(F.col("user_id").alias("id")).distinct()
+    friends = users.select(F.col("user_id").alias("src"), F.explode(F.split("friends", ", ", -1)).alias("dst"))
+    friends = friends.join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
+    return users.select("user_id", "name").join(
+        influence(ids, friends).withColumnRenamed("id", "user_id"), "user_id")

@@ -599,10 +599,17 @@ def business_overview_job(spark: SparkSession, json_folder: str, output_dir: str
 
     The attributes become columns, null where a business has none. Reviews and
     photos are counted per business before they are joined. Writes JSON lines
-    to ``output_dir``, which must not exist, and returns the rows.
+    to ``output_dir``, which must not exist, and returns the rows. Empty tables
+    are allowed.
     """
-    tables = read_json_tables(spark, json_folder, ["businesses", "reviews", "photos"])
-    businesses = tables["businesses"].select("business_id", "name", "city", "attributes")
+    # Reviews and photos have few fields to read, which an empty file would not reveal.
+    tables = read_json_tables(spark, json_folder, ["businesses", "reviews", "photos"], {
+        "reviews": "business_id string, stars double, date string", "photos": "business_id string"})
+    businesses = tables["businesses"]
+    for name in ("business_id", "name", "city", "attributes"):
+        if name not in businesses.columns:
+            businesses = businesses.withColumn(name, F.lit(None).cast("string"))
+    businesses = businesses.select("business_id", "name", "city", "attributes")
     if isinstance(businesses.schema["attributes"].dataType, StructType):
         businesses = flatten_struct(businesses, "attributes")
     # A field that no business has is missing from the inferred schema.

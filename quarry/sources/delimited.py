@@ -40,7 +40,8 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
             reader = reader.option(key, value)
     # The reader turns both an empty field and a quoted empty field into the
     # null token; reading the quoted one as a marker keeps empty text apart.
-    df = reader.option("emptyValue", _EMPTY_MARK).csv(path)
+    # Without a fixed line end, the first one in a file, even inside a value, would count for all of it.
+    df = reader.option("emptyValue", _EMPTY_MARK).option("lineSep", "\n").csv(path)
     return df.select(*[
         (F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
          if isinstance(f.dataType, StringType) else F.col(f.name))

@@ -13,7 +13,9 @@ def read_text_corpus(spark: SparkSession, path: str) -> DataFrame:
     from the scan's metadata column (percent-encoded there, decoded here).
     """
     raw = spark.read.text(path)
-    return raw.select(F.url_decode(F.col("_metadata.file_name")).alias("doc"),
+    # Decoding would turn a plus sign, which is not encoded, into a space.
+    name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return raw.select(F.url_decode(name).alias("doc"),
                       F.col("value").alias("line"))
 
 

@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from quarry.plans import accounts, census, corpus, graph, reviews, sales
+from quarry.plans import accounts, census, corpus, graph, recommendations, reviews, sales, sales_trends
 from quarry.streaming import jobs
 
 # Queries whose plans may hold a vectorized Python step, and why.
@@ -17,7 +17,7 @@ ARROW_ALLOWED = {"select_features_chi2"}  # p-values over the one-row-per-featur
 
 def _queries():
     found = []
-    for module in (accounts, census, corpus, graph, reviews, sales, jobs):
+    for module in (accounts, census, corpus, graph, recommendations, reviews, sales, sales_trends, jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn).parameters
             params = list(sig)
