@@ -23,36 +23,48 @@ from quarry.operators.relational import checked_broadcast
 from quarry.session import read_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Each row as one column ``row`` beside its ``doc_id`` and ``text``, so no other name can clash."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", "text")
+
+
 def _told_apart(docs: DataFrame) -> DataFrame:
-    """One row of each id and text, with ``row_id``: the id, or a hash for further texts under it."""
-    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
+    """One row of each id and text, packed, with ``row_id``: the id, or a hash for further texts under it."""
+    rows = _packed(docs)
+    repeated = rows.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
     repeated, _ = checked_broadcast(repeated.select("doc_id"))
-    several = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    several = rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     first = several.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("first"))
     row_id = (F.when(F.xxhash64("text") == F.col("first"), F.col("doc_id").cast("long"))
               .otherwise(F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)))
     several = several.join(first, "doc_id").withColumn("row_id", row_id).drop("first")
-    return docs.join(repeated, "doc_id", "left_anti").withColumn(
+    return rows.join(repeated, "doc_id", "left_anti").withColumn(
         "row_id", F.col("doc_id").cast("long")).unionByName(several)
 
 
 def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Drop the rows whose ``row_id`` is a ``doc_id`` of ``ids``."""
+    """The documents of ``rows`` whose ``row_id`` is no ``doc_id`` of ``ids``."""
     ids, _ = checked_broadcast(ids.select(F.col("doc_id").alias("row_id")).distinct())
-    return rows.join(ids, "row_id", "left_anti")
+    return rows.join(ids, "row_id", "left_anti").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the language model rejects; it learns from the labelled ones."""
-    found = identify_languages(docs, train_language_model(language_training_rows(docs)))
-    return found.where("not rejected").select(docs.columns)
+    """Drop documents that the language model rejects, null and empty texts among them.
+
+    The model learns from the labelled documents. Repeated rows stay.
+    """
+    model = train_language_model(language_training_rows(docs))
+    return identify_languages(_packed(docs), model).where("not rejected").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group; texts that share an id are compared too."""
+    """Keep the first document of each near-duplicate group; texts that share an id are compared too.
+
+    Repeated rows become one. Null and empty texts are in no group and stay.
+    """
     rows = _told_apart(docs)
     later = similar_groups(rows, doc_id="row_id").where("component_id < doc_id")
-    return _without(rows, later).select(docs.columns)
+    return _without(rows, later)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +75,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark table."""
+    """Drop documents that hold a passage of the benchmark table. Null and empty texts stay."""
     rows = _told_apart(docs)
     leaks = benchmark_matches(rows, read_table(spark, sf_dir, "benchmark"), doc_id="row_id")
-    return _without(rows, leaks).select(docs.columns)
+    return _without(rows, leaks)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
