@@ -34,12 +34,19 @@ ARTICLE_TAGS = frozenset("article main".split())
 CONTROL_TAGS = frozenset("button datalist option select".split())
 # Elements without an end tag never hold text.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|"
-    r"disclaimer|disqus|footer|login|masthead|menu|modal|nav\w*|newsletter|notice|pagination|popup|"
-    r"promo\w*|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
-PLAIN, ARTICLE, FURNITURE, HIDDEN = 0, 1, 2, 3
+# Words in class names and ids of page furniture.
+FURNITURE_WORDS = re.compile(
+    "ads?|advert.*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disclaimer|disqus|footer|"
+    "login|masthead|menu|modal|nav.*|newsletter|notice|pagination|popup|promo.*|related|replies|respond|"
+    "search|share|sharing|sidebar|signup|social|sponsor.*|subscribe|toolbar|widget")
+# Furniture whose articles are comments or teasers.
+EXTRA_WORDS = frozenset("comment comments disqus related replies respond sidebar".split())
+# Words that only say which part is meant: "site-footer" is a footer, but "share-price" is no share button.
+PART_WORDS = frozenset("area bar block bottom box buttons container content form global header inner item items "
+                       "left links list main outer page primary right secondary section site top wrap "
+                       "wrapper".split())
+# EXTRA is furniture for good; an article may still lie inside other furniture.
+PLAIN, ARTICLE, FURNITURE, HIDDEN, EXTRA = 0, 1, 2, 3, 4
 
 # Labelled pages: each block's surroundings, words, linked words, and 1 for main text.
 LABELLED_PAGES = [
@@ -59,6 +66,17 @@ LABELLED_PAGES = [
 ]
 
 
+def named_kind(names: str) -> int:
+    """What the class names and id of an element say about it; only whole names count."""
+    kind = PLAIN
+    for name in names.lower().split():
+        words = [w for w in re.split("[-_]+", name) if w]
+        furniture = [w for w in words if FURNITURE_WORDS.fullmatch(w)]
+        if furniture and all(w in furniture or w in PART_WORDS for w in words):
+            kind = max(kind, EXTRA if EXTRA_WORDS.intersection(words) else FURNITURE)
+    return kind
+
+
 class _Blocks(HTMLParser):
     """Collects blocks of text with their words, linked words and surroundings."""
 
@@ -70,9 +88,8 @@ class _Blocks(HTMLParser):
     def _flush(self):
         text = " ".join("".join(self._parts).split())
         if text:
-            kinds = [kind for _, kind in self._open if kind in (ARTICLE, FURNITURE)]
-            self.blocks.append((text, kinds[-1] if kinds else PLAIN, len(text.split()),
-                                self._linked))
+            kind = self._around()
+            self.blocks.append((text, FURNITURE if kind == EXTRA else kind, len(text.split()), self._linked))
         self._parts, self._linked = [], 0
 
     def _keep_open(self, elements: list):
@@ -86,19 +103,21 @@ class _Blocks(HTMLParser):
                 self._keep_open(self._open[:at])
                 break
 
+    def _around(self) -> int:
+        """The kind of the innermost article or furniture that is open."""
+        return next((kind for _, kind in reversed(self._open) if kind in (ARTICLE, FURNITURE, EXTRA)), PLAIN)
+
     def _kind(self, tag: str, attrs: list) -> int:
-        inside = any(kind == ARTICLE for _, kind in self._open)
-        if any(kind == FURNITURE for _, kind in self._open):
-            return FURNITURE
+        around, inside = self._around(), any(kind == ARTICLE for _, kind in self._open)
+        if around == EXTRA or around == FURNITURE and (inside or tag not in ARTICLE_TAGS):
+            return around
+        named = named_kind(" ".join(value or "" for name, value in attrs if name in ("class", "id", "role")))
         if tag in ARTICLE_TAGS:
-            return ARTICLE
+            return EXTRA if named == EXTRA else ARTICLE
         # The header and footer of an article belong to it.
         if tag in FURNITURE_TAGS and not (inside and tag in ("header", "footer")):
-            return FURNITURE
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        if tag not in ("html", "body") and FURNITURE_NAMES.search(names):
-            return FURNITURE
-        return PLAIN
+            return FURNITURE if tag == "form" else EXTRA
+        return PLAIN if tag in ("html", "body") else named
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -121,7 +140,7 @@ class _Blocks(HTMLParser):
         elif tag in BLOCK_TAGS:
             if tag not in ("p", "hr"):
                 self._open.append((tag, self._kind(tag, attrs)))
-            elif self._kind(tag, attrs) == FURNITURE and tag == "p":
+            elif tag == "p" and self._kind(tag, attrs) in (FURNITURE, EXTRA):
                 self._open.append((tag, FURNITURE))
         if tag == "a":
             self._links = 1

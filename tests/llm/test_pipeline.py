@@ -1,5 +1,7 @@
 """The corpus pipeline on a small table: each stage removes what it should and nothing else."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.conftest import prose
 
@@ -34,3 +36,23 @@ def test_different_texts_under_one_id_stay(spark, sf001):
     docs = corpus_pipeline.drop_benchmark_leaks(spark, docs, sf001)
     assert sorted(tuple(r) for r in docs.collect()) == sorted(
         [(1, prose(1, 90)), (4, prose(2, 90)), (4, prose(3, 90)), (6, prose(4, 90))])
+
+
+def test_extra_columns_survive_all_stages_before_packing(spark, sf001):
+    extra = {"first": 1, "row_id": 2, "score": 3, "rejected": 4, "row": 5, "component_id": 6}
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    total = docs.count()
+    docs = docs.withColumns({name: F.lit(value) for name, value in extra.items()})
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = corpus_pipeline.saved(stage(spark, docs, sf001), "clash")
+        assert docs.columns == columns
+        assert docs.select(*extra).distinct().collect() == [tuple(extra.values())]
+    assert total * 0.5 < docs.count() < total
+
+
+def test_empty_table(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        docs = corpus_pipeline.saved(stage(spark, docs, sf001), "empty")
+        assert docs.count() == 0

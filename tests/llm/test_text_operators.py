@@ -124,6 +124,24 @@ def test_main_text_of_a_page_with_furniture(spark):
                    2: "", 3: "", 4: ""}
 
 
+def test_articles_in_wrappers_and_whole_class_names(spark):
+    text = "The mill by the river opens again after years of repair."
+    teaser = "<article><p>Ten other mills that you should see with your family.</p></article>"
+    pages = [f'<div class="site has-sidebar"><article><p>{text}</p></article></div>',
+             f'<form id="aspnetForm"><article><p>{text}</p></article></form>',
+             f'<article><div class="share-price"><p>{text}</p></div></article>',
+             f'<div class="widget"><main><p>{text}</p><div class="share">Send it to all of your friends now</div>'
+             f'</main></div>',
+             f'<article><p>{text}</p><section id="comments-list">{teaser}</section></article>',
+             f'<aside>{teaser}</aside><article><p>{text}</p></article><div class="related">{teaser}</div>',
+             f'<article class="comment">Nice mill, but a bit too far away for me.</article><main><p>{text}</p></main>']
+    rows = [*enumerate(pages), (7, pages[0]), (7, pages[0]), (8, f"<article><p>{'mill ' * 200_000}</p></article>")]
+    df = spark.createDataFrame(rows, "page_id long, html string").withColumn("main_text", F.lit(1))
+    got = [(r.page_id, r.main_text) for r in extract_main_text(df).collect()]
+    assert sorted(got) == [*((i, text) for i in range(7)), (7, text), (7, text), (8, ("mill " * 200_000).strip())]
+    assert extract_main_text(df.limit(0)).count() == 0
+
+
 def test_elements_left_open_do_not_hide_the_article(spark):
     article = "<article><p>The mill by the river opens again after years of repair.</p></article>"
     plain = "<p>The mill by the river opens again after years of repair.</p>"
