@@ -8,6 +8,7 @@ calibrated model turns the share of hits into a score.
 
 from __future__ import annotations
 
+import warnings
 from collections import Counter
 
 import numpy as np
@@ -20,8 +21,6 @@ from quarry.llm.staging import text_or_empty
 from quarry.session import read_table
 
 SAMPLE_PER_CLASS = 3000  # labelled rows that the dictionaries and the model are fitted on
-ORDINARY_WORDS = 1500
-TOXIC_WORDS = 2000
 LEVEL = 3
 MAX_CACHED = 1_000_000
 # Zstandard only uses a dictionary when that pays for a whole block. Both ends of
@@ -72,18 +71,20 @@ class CompressionDistance:
 
 
 def train_dictionaries(ordinary: list[str], toxic: list[str]) -> CompressionDistance:
-    """Dictionaries of the most usual ordinary words and of words typical of toxic texts.
+    """Dictionaries of the usual ordinary words and of words typical of toxic texts.
 
-    A word is typical if several toxic texts have it, five in a large sample, and it
-    is ten times as frequent there. The most frequent come last, where matches are shortest.
+    A word is usual if one in fifty ordinary texts has it. It is typical if several
+    toxic texts have it, five in a large sample, and it is ten times as frequent there.
+    The most frequent come last, where matches are shortest.
     """
     several = min(5, 2 + len(toxic) // 100)
     usual, suspect = (Counter(w for t in texts for w in set(t.lower().split()))
                       for texts in (ordinary, toxic))
     typical = [w for w, n in suspect.items() if n >= several and n * (len(ordinary) + 1)
                >= 10 * (usual[w] + 1) * len(toxic)]
-    typical = sorted(typical, key=lambda w: (suspect[w], w))[-TOXIC_WORDS:]
-    base = sorted(usual, key=lambda w: (usual[w], w))[-ORDINARY_WORDS:]
+    typical.sort(key=lambda w: (suspect[w], w))
+    base = sorted((w for w, n in usual.items() if 50 * n >= len(ordinary)),
+                  key=lambda w: (usual[w], w))
     base = f" {' '.join(base)} "
     return CompressionDistance(base.encode(), (base + f"{' '.join(typical)} ").encode())
 
@@ -107,26 +108,37 @@ def _fit(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
         weights -= step
         if np.abs(step).max() < 1e-8:
             break
+    else:
+        warnings.warn("the toxicity model had not settled after 50 steps", stacklevel=2)
     return weights
 
 
-def toxicity_scores(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id",
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, doc_id: str = "doc_id",
+                    text: str = "text") -> DataFrame:
+    """``doc_id, toxic, text`` of at most ``per_class`` labels of each class, drawn by a hash of the id.
+
+    Only ids and labels are shuffled. The drawn ids are then sent to the texts.
+    """
+    known = (labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+             .join(docs.select(F.col(doc_id).alias("doc_id")), "doc_id", "left_semi"))
+    drawn = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+             for label in (0, 1)]
+    return (docs.select(F.col(doc_id).alias("doc_id"), text_or_empty(text).alias("text"))
+            .join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("doc_id", "toxic", "text"))
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
                     text: str = "text", sample_per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
     """``docs`` with ``score``, from 0 to 1: how likely the whole text is toxic.
 
-    ``training`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1). At most
-    ``sample_per_class`` rows of each class are used, drawn by a hash of the id:
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) for some of ``docs``. At most
+    ``sample_per_class`` labels of each class are used, drawn by a hash of the id:
     half of them fill the dictionaries and half calibrate the score. Null and empty texts
-    have no hits and get the lowest score. Without rows of both classes every score is 0. A column
-    named ``score`` is replaced.
+    have no hits and get the lowest score. Rows that repeat get the same score. Without labelled
+    rows of both classes every score is 0. A column named ``score`` is replaced.
     """
-    labels = training.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    chosen = [labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(sample_per_class) for label in (0, 1)]
-    # At most twice the sample size, so it can be broadcast.
-    sample = (training.select("doc_id", text_or_empty("text").alias("text"))
-              .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").toPandas()
-              .sort_values(["doc_id", "toxic"]))
+    sample = (labelled_sample(docs, labels, sample_per_class, doc_id, text).toPandas()
+              .sort_values(["doc_id", "toxic", "text"]))
     if sample["toxic"].nunique() < 2:
         return docs.withColumn("score", F.lit(0.0))
     by_class = [sample.loc[sample["toxic"] == label, "text"].tolist() for label in (0, 1)]
@@ -150,6 +162,6 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Score every document; a third of the labelled ones is held out of the training."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     labels = read_table(spark, tables, "labels").where(~held_out("doc_id")).select("doc_id", "toxic")
-    scored = toxicity_scores(docs, docs.join(labels, "doc_id"))
+    scored = toxicity_scores(docs, labels)
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score",
                          F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))

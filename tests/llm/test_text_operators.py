@@ -46,8 +46,22 @@ def test_toxicity_on_held_out_documents(spark, data_root):
 
 
 def test_toxicity_of_odd_rows(spark, odd_documents):
-    training = odd_documents.selectExpr("doc_id", "text", "1 as toxic")
-    assert {r.score for r in toxicity_scores(odd_documents, training).collect()} == {0.0}
+    one_class = odd_documents.selectExpr("doc_id", "1 as toxic")
+    assert {r.score for r in toxicity_scores(odd_documents, one_class).collect()} == {0.0}
+
+
+def test_toxicity_of_empty_and_repeated_texts(spark):
+    # Texts and labels are made up for the test.
+    rows = [(i, f"{'vile scum' if i % 2 else 'kind folk'} number {i} in the town") for i in range(80)]
+    docs = spark.createDataFrame(rows + rows[:5] + [(100, None), (101, ""), (102, " \n")],
+                                 "doc_id long, text string").withColumn("score", F.lit("old"))
+    labels = docs.where("doc_id < 80").selectExpr("doc_id", "doc_id % 2 as toxic").distinct()
+    found = toxicity_scores(docs, labels).collect()
+    assert len(found) == 88 and len({(r.doc_id, r.score) for r in found}) == 83
+    scores = {r.doc_id: r.score for r in found}
+    assert min(scores[i] for i in range(1, 80, 2)) > max(scores[i] for i in range(0, 80, 2))
+    assert max(scores[i] for i in (100, 101, 102)) <= min(scores[i] for i in range(80))
+    assert toxicity_scores(docs.limit(0), labels).count() == 0
 
 
 def test_languages_on_held_out_documents(spark, sf01):
