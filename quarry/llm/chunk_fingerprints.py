@@ -134,9 +134,9 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     next document in descending order of the id; after the last comes the
     first. ``near_edited`` and ``near_next`` are the likeness to the edited text
     and to the next document. Null text counts as empty. Rows that share an id
-    follow each other by text.
+    follow each other by a hash of the text, so equal ones stand together.
 
-    Texts are sorted into ranges once. Each task compares the neighbours in its
+    Texts are sorted into ranges of ids and hashes once, so no text is sampled for the ranges. Each task compares the neighbours in its
     range and saves its first and last text, and the last ones meet their
     successors in a join of one row per task.
     """
@@ -166,9 +166,9 @@ def compare_edits(docs: DataFrame) -> DataFrame:
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        text_or_empty("text").alias("text"))
-    order = [F.desc("doc_id"), F.asc("text")]
+    order = [F.desc("doc_id"), F.xxhash64("text").asc()]
     found = saved(rows.repartitionByRange(shuffle_partitions(docs), *order)
-                  .sortWithinPartitions(*order)
+                  .sortWithinPartitions(*order, "text")
                   .mapInArrow(within, f"{_RESULT_COLUMNS}, part int, text string, first string"),
                   "fingerprints")
     edges = found.where("part is not null").select("doc_id", "part", "text", "first")
