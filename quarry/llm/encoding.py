@@ -63,7 +63,7 @@ class TextEncoder:
         self._model = self._tokenizer.model
         splits = [x for x in spec["pre_tokenizer"].get("pretokenizers", []) if x["type"] == "Split"]
         # Vocabularies with their own pattern drop white space; the others keep it in tokens.
-        self._keeps_space = not splits
+        self.keeps_space = not splits
         self._pattern = regex.compile(splits[0]["pattern"]["Regex"] if splits
                                       else BYTE_LEVEL_PATTERN)
         self._lower = "Lowercase" in json.dumps(spec["normalizer"])
@@ -82,11 +82,15 @@ class TextEncoder:
             out[i] = len(token)
         return out
 
+    def token_starts(self, text: str) -> list[int]:
+        """Position in ``text`` of each token's first character, in the order of the ids."""
+        return [start for start, _ in self._tokenizer.encode(text, add_special_tokens=False).offsets]
+
     def encode(self, text: str) -> bytes:
         """Ids of the whole text."""
         if any(x in text for x in self._added):
             return self._whole(text)
-        if not self._keeps_space:
+        if not self.keeps_space:
             words = text.replace("\n", " ").split(" ")
             return b"".join(map(self._words.__getitem__, words))
         if _SPACE_RUN.search(text):

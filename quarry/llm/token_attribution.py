@@ -23,7 +23,7 @@ def owners(token_ends: np.ndarray, section_ends: np.ndarray) -> np.ndarray:
     A token across borders belongs to the section with most of its bytes, and
     to the earliest of several.
     """
-    starts = np.concatenate(([0], token_ends[:-1]))
+    starts = np.concatenate(([0], token_ends))[:-1].astype(np.int64)
     out = np.searchsorted(section_ends, starts, "right")
     last = np.searchsorted(section_ends, token_ends - 1, "right")
     for i in np.flatnonzero(last > out):
@@ -40,7 +40,7 @@ def attribute_tokens(docs: DataFrame, tokenizer: str, fields: list[str],
 
     The fields of a document are joined by line feeds and encoded as one text.
     Sections are lines, counted from 0 in each field; a line feed belongs to
-    the line it ends. ``start`` is the section's first byte in the joined text. A null
+    the line it ends; vocabularies that drop white space have no token for it. ``start`` is the section's first byte in the joined text. A null
     field counts as empty, and an empty field has one section without bytes or
     tokens of its own. Rows that repeat are counted again.
     """
@@ -53,9 +53,14 @@ def attribute_tokens(docs: DataFrame, tokenizer: str, fields: list[str],
                 lines = [text.encode().split(b"\n") for text in texts]
                 sizes = np.array([len(x) + 1 for own in lines for x in own], np.int64)
                 sizes[-1] -= 1
-                ids = np.frombuffer(encoder.encode("\n".join(texts)), "<u4")
-                ends = np.cumsum(sizes)
-                owner = owners(np.cumsum(lengths[ids]), ends)
+                ends, whole = np.cumsum(sizes), "\n".join(texts)
+                if encoder.keeps_space:
+                    ids = np.frombuffer(encoder.encode(whole), "<u4")
+                    owner = owners(np.cumsum(lengths[ids]), ends)
+                else:
+                    # White space parts the tokens, so none crosses a line's end.
+                    line_ends = np.cumsum([len(line) + 1 for line in whole.split("\n")])
+                    owner = np.searchsorted(line_ends, np.array(encoder.token_starts(whole), np.int64), "right")
                 out["doc_id"] += [doc] * len(sizes)
                 out["field"] += [name for name, own in zip(fields, lines) for _ in own]
                 out["section"] += [i for own in lines for i in range(len(own))]

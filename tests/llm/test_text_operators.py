@@ -35,6 +35,24 @@ def test_token_counts_add_up_to_the_whole_document(spark, odd_documents):
     assert {r[0]: r[1] for r in got.collect()} == expected
 
 
+def test_token_counts_equal_spans_laid_over_lines(spark, odd_documents):
+    """Each token's own span from the library decides, for vocabularies with and without white space."""
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        library = Tokenizer.from_file(tokenizer_file(name))
+        docs = odd_documents.where("text is not null").dropDuplicates(["doc_id"])
+        expected = {}
+        for r in docs.collect():
+            ends = np.cumsum([len(line) + 1 for line in r.text.split("\n")])
+            counts = [0] * len(ends)
+            for start, end in library.encode(r.text, add_special_tokens=False).offsets:
+                shares = [max(0, min(end, b) - max(start, a)) for a, b in zip([0, *ends], ends)]
+                counts[shares.index(max(shares))] += 1
+            expected |= {(r.doc_id, i): n for i, n in enumerate(counts)}
+        got = attribute_tokens(docs, tokenizer_file(name), ["text"])
+        assert {(r.doc_id, r.section): r.n_tokens for r in got.collect()} == expected
+        assert attribute_tokens(docs.limit(0), tokenizer_file(name), ["text"]).count() == 0
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     tables = f"{data_root}/sf0.1"
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}
