@@ -323,9 +323,16 @@ def top_similar_pairs(reviews: DataFrame, linked: DataFrame, k: int = 5,
        first, so popular groups sit in prefixes and are only joined through
        rarer ones; the running bound is summed per (user, bucket), so even a
        user with a huge share of all reviews is never sorted in one task.
-    3. Candidate pairs get exact counts; links are removed; the top k are taken
+       This step only looks for counts above ``T``: where many users share
+       one popular group and nothing else, it leaves that group out.
+    3. Pairs that reach exactly ``T`` can be as many as a popular group has
+       pairs, but only the first ``k`` by ``u1``, then ``u2``, matter. They are
+       searched in growing batches of first users, in order, up to the last
+       one that can still replace a pair known from step 1.
+    4. Candidate pairs get exact counts; links are removed; the top k are taken
        with ties on ``u1``, then ``u2``.
     """
+    ranking = [F.col("count").desc(), F.col("u1"), F.col("u2")]
     a = checkpointed(reviews.select("user", "business", "stars", "a"))
     sq = a.groupBy("user").agg(F.sum(F.col("a") * F.col("a")).alias("sq"))
 
@@ -340,23 +347,47 @@ def top_similar_pairs(reviews: DataFrame, linked: DataFrame, k: int = 5,
         selfs = sq.select(F.col("user").alias("u1"), F.col("user").alias("u2"),
                           F.col("sq").alias("count"))
         known = known.unionByName(valid(selfs)).dropDuplicates(["u1", "u2"])
-    best = known.orderBy(F.col("count").desc()).limit(k).collect()
+    known = checkpointed(top_k(known.select("u1", "u2", "count"), ranking, k))
+    best = known.orderBy(*ranking).collect()
     threshold = best[-1]["count"] if len(best) == k else 1
 
     groups = (a.groupBy("business", "stars")
               .agg(F.count(F.lit(1)).alias("size"), F.max("a").alias("max_a"))
               .withColumn("bucket", F.floor(F.log2("size")).cast("int")))
-    weighted = a.join(groups, ["business", "stars"]).withColumn("w", F.col("a") * F.col("max_a"))
+    weighted = checkpointed(a.join(groups, ["business", "stars"])
+                            .select("user", "business", "stars", "a", "bucket",
+                                    (F.col("a") * F.col("max_a")).alias("w")))
     per_bucket = weighted.groupBy("user", "bucket").agg(F.sum("w").alias("bw"))
     order = Window.partitionBy("user").orderBy(F.col("bucket").desc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    indexed = (per_bucket.withColumn("cum", F.sum("bw").over(order))
-               .where(F.col("cum") >= threshold).select("user", "bucket"))
-    suffix = weighted.join(indexed, ["user", "bucket"]).select("user", "business", "stars", "a")
-    active = a.join(suffix.select("user").distinct(), "user", "left_semi")
-    candidates = (suffix.select(F.col("user").alias("u1"), "business", "stars")
-                  .join(active.select(F.col("user").alias("u2"), "business", "stars"),
-                        ["business", "stars"])
-                  .select("u1", "u2").distinct())
-    counts = _candidate_counts(candidates, a)
-    return top_k(valid(counts), [F.col("count").desc(), F.col("u1"), F.col("u2")], k)
+    bounds = checkpointed(per_bucket.select("user", "bucket", F.sum("bw").over(order).alias("cum")))
+
+    def reaching(least: int, first_users: DataFrame | None = None) -> DataFrame:
+        """Exact counts of all valid pairs with a count of ``least`` or more."""
+        reached = bounds.where(F.col("cum") >= least)
+        active = a.join(reached.select("user").distinct(), "user", "left_semi")
+        if first_users is not None:
+            reached = reached.join(first_users, "user", "left_semi")
+        candidates = (weighted.join(reached, ["user", "bucket"])
+                      .select(F.col("user").alias("u1"), "business", "stars")
+                      .join(active.select(F.col("user").alias("u2"), "business", "stars"),
+                            ["business", "stars"])
+                      .select("u1", "u2").distinct())
+        return (valid(_candidate_counts(candidates, a)).where(F.col("count") >= least)
+                .select("u1", "u2", "count"))
+
+    found = checkpointed(top_k(reaching(threshold + 1), ranking, k))
+    missing = k - found.count()
+    waiting = bounds.where(F.col("cum") >= threshold).select("user").distinct()
+    if len(best) == k:
+        waiting = waiting.where(F.col("user") <= best[-1]["u1"])
+    found, size = found.unionByName(known), seed_users
+    while missing > 0:
+        batch = checkpointed(top_k(waiting, [F.col("user")], size))
+        last = batch.agg(F.max("user")).first()[0]
+        if last is None:
+            break
+        ties = checkpointed(top_k(reaching(threshold, batch).where(F.col("count") == threshold), ranking, k))
+        found, missing = found.unionByName(ties), missing - ties.count()
+        waiting, size = waiting.where(F.col("user") > last), size * 4
+    return top_k(found.distinct(), ranking, k)

@@ -116,6 +116,18 @@ def test_top_similar_pairs_equals_brute_force(spark, seed, include_self):
     assert got == _brute_top(rows, links, 5, include_self)
 
 
+@pytest.mark.parametrize("include_self", [True, False])
+def test_similar_pairs_of_a_business_that_everyone_rates_alike(spark, include_self):
+    """40,000 users tie in 1.6 billion pairs, which no job could list in a test."""
+    reviews = spark.range(40_000).selectExpr("format_string('u%05d', id) AS user", "'b' AS business",
+                                             "5.0D AS stars", "1L AS a")
+    linked = spark.createDataFrame([("u00000", "u00001"), ("u00000", "u00003")], "src string, dst string")
+    got = [tuple(r) for r in g.top_similar_pairs(reviews, linked, 5, include_self).collect()]
+    partners = [0, 2, 4, 5, 6] if include_self else [2, 4, 5, 6, 7]
+    assert got == [("u00000", f"u{i:05d}", 1) for i in partners]
+
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_friend_disagreement_equals_brute_force(spark, seed):
     rnd = random.Random(seed)
