@@ -5,6 +5,7 @@ import pytest
 
 from quarry.operators.influence import influence
 from quarry.plans.graph import friend_influence
+from quarry.session import checkpointed
 
 
 def exact(nodes: list, edges: list, damping: float = 0.85) -> dict:
@@ -45,3 +46,14 @@ def test_reviewers(spark, request, folder):
     got = {r.user_id: r.influence for r in friend_influence(spark, tables).collect()}
     assert got == pytest.approx(exact(sorted(known), edges), rel=0.01)
     assert sum(got.values()) == pytest.approx(1, rel=0.01)
+
+
+def test_rounds_do_not_wait_for_the_last_bit_of_influence(spark, monkeypatch):
+    saved = []
+    monkeypatch.setattr("quarry.operators.influence.checkpointed", lambda df: saved.append(1) or checkpointed(df))
+    nodes = list(range(200))
+    edges = [(a, (a * m + 1) % 200) for a in nodes for m in (3, 7, 11)]
+    got = influence(spark.createDataFrame([(x,) for x in nodes], "id int"),
+                    spark.createDataFrame(edges, "src int, dst int"))
+    assert {r.id: r.influence for r in got.collect()} == pytest.approx(exact(nodes, edges), rel=0.01)
+    assert len(saved) < 35
