@@ -40,10 +40,10 @@ def term_frequencies(counts: DataFrame) -> DataFrame:
 def document_frequencies(counts: DataFrame) -> DataFrame:
     """``term, df``: number of documents containing each term.
 
-    Counting ``n`` (never null) rather than rows keeps the counts' columns
-    alive, so this branch shares the counts' exchange with the others.
+    The optimizer drops ``n`` where only rows are counted. Asking for its value
+    keeps it, so this branch shares the counts' exchange with the others.
     """
-    return counts.groupBy("term").agg(F.count("n").alias("df"))
+    return counts.groupBy("term").agg(F.count_if(F.col("n") > 0).alias("df"))
 
 
 def tfidf_scores(frequencies: DataFrame, n_docs) -> DataFrame:
@@ -67,6 +67,8 @@ def tfidf_from_counts(counts: DataFrame, n_docs) -> DataFrame:
     reuses that shuffle for all three branches.
     """
     n_docs_col = n_docs if isinstance(n_docs, Column) else F.lit(n_docs)
+    # The joins imply this for some branches only; with it in all, they share one shuffle.
+    counts = counts.where(F.col("doc").isNotNull() & F.col("term").isNotNull())
     joined = counts.join(document_lengths(counts), "doc").join(document_frequencies(counts), "term")
     score = (F.col("n") / F.col("doc_len")) * F.ln(n_docs_col.cast("double") / F.col("df"))
     return joined.select("doc", "term", score.alias("tfidf"))

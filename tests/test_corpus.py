@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from quarry.operators.tfidf import tfidf
 from quarry.plans import corpus
 from tests.oracle import assert_matches_sql
 
@@ -46,3 +47,11 @@ def test_words_do_not_join_across_lines(spark):
     # The empty document still counts towards the number of documents.
     scores = {r.term: r.tfidf for r in corpus.corpus_tfidf(lines).collect()}
     assert math.isclose(scores["ab"], 0.5 * math.log(2))
+
+
+def test_scores_tokenize_each_text_once(spark):
+    docs = spark.createDataFrame([("a", "one two two"), ("b", "two three")], "doc string, text string")
+    scores = tfidf(docs, n_docs=2)
+    assert len(scores.collect()) == 4
+    plan = scores._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Generate explode(") == 1
