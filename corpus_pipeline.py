@@ -22,6 +22,7 @@ from quarry.llm.substring_dedup import remove_repeated_passages
 from quarry.operators.relational import checked_broadcast
 from quarry.session import read_table
 
+CACHED_WORDS = 200_000  # in each Python worker that encodes texts
 
 def _packed(docs: DataFrame) -> DataFrame:
     """Each row as one column ``row`` beside its ``doc_id`` and ``text``, so no other name can clash."""
@@ -83,7 +84,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into windows of 4096 tokens with a steady mix of sources."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=2,
+                          max_cached=CACHED_WORDS)
 
 
 STAGES = [

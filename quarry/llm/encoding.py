@@ -40,16 +40,16 @@ def byte_alphabet() -> dict[int, str]:
 
 
 class _Words(dict):
-    """Encoded words; a missing one is encoded and kept."""
+    """Encoded words; a missing one is encoded, and kept while there is room."""
 
     def __init__(self, encode, limit: int):
         super().__init__()
         self._encode, self._limit = encode, limit
 
     def __missing__(self, word):
-        if len(self) >= self._limit:
-            self.clear()
-        self[word] = ids = self._encode(word)
+        ids = self._encode(word)
+        if len(self) < self._limit:
+            self[word] = ids
         return ids
 
 
@@ -116,6 +116,6 @@ class TextEncoder:
 
 
 @functools.lru_cache(maxsize=4)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, max_cached: int = MAX_CACHED_WORDS) -> TextEncoder:
     """The worker's encoder for a file; its word cache serves all tasks of the worker."""
-    return TextEncoder(path)
+    return TextEncoder(path, max_cached)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.staging import saved, text_or_empty
+from quarry.llm.staging import saved, small_batches, text_or_empty
 from quarry.llm.word_hashes import WordBatch, mixed, window_hashes, word_batches
 from quarry.operators.relational import checked_broadcast
 from quarry.session import read_table
@@ -237,6 +237,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     nothing. Texts under one repeated id may share its component; a row without
     an id has none.
     """
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                        text_or_empty(text).alias("text"))
     profiles = _profiles(rows, shingle_words)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.staging import text_or_empty
+from quarry.llm.staging import small_batches, text_or_empty
 from quarry.llm.toxicity import held_out
 from quarry.operators.relational import top_k_per_group
 from quarry.session import read_table
@@ -125,6 +125,8 @@ def train_language_model(training: DataFrame, sample: int = SAMPLE_PER_LANGUAGE,
     Trigram weights come from all its rows, centroids from at most ``sample``
     texts per language, drawn by a hash of the id.
     """
+    small_batches(training.sparkSession)
+
     def document_frequencies(batches):
         total = np.zeros(PLACES + 1, np.int64)
         for batch in batches:
@@ -166,6 +168,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     cosine is below the model's limit for their length. Columns of these names
     are replaced.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop("lang_pred", "score", "rejected")
     schema = docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0),

@@ -15,8 +15,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.encoding import text_encoder, tokenizer_file
-from quarry.llm.staging import running_totals, saved, text_or_empty
+from quarry.llm.encoding import MAX_CACHED_WORDS, text_encoder, tokenizer_file
+from quarry.llm.staging import running_totals, saved, small_batches, text_or_empty
 from quarry.session import read_table
 
 WINDOW = 4096
@@ -26,10 +26,10 @@ PIECE_SCHEMA = ("doc_id long, source string, start long, length long, doc_tokens
 
 
 def _encoded(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str, text: str,
-             source: str) -> DataFrame:
+             source: str, max_cached: int) -> DataFrame:
     """One saved row per document with its ids; ``row`` tells repeated rows apart."""
     def encode(batches):
-        encoder, row = text_encoder(tokenizer), TaskContext.get().partitionId() << 33
+        encoder, row = text_encoder(tokenizer, max_cached), TaskContext.get().partitionId() << 33
         width = "<u2" if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else "<u4"
         for batch in batches:
             ids = [np.append(np.frombuffer(encoder.encode(x.as_py()), "<u4"), end_id)
@@ -80,7 +80,7 @@ def window_starts(total: int, window: int) -> list[int]:
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW,
                    quantum: int = QUANTUM, weights: dict[str, float] | None = None,
                    doc_id: str = "doc_id", text: str = "text",
-                   source: str = "source") -> DataFrame:
+                   source: str = "source", max_cached: int = MAX_CACHED_WORDS) -> DataFrame:
     """Pieces of all documents, each with its sequence, its offset there and its ids.
 
     ``weights`` are the target shares of the sources; a source without one gets
@@ -90,9 +90,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = W
     left in sequences of 2048, 1024, ... tokens, so nothing needs padding.
     Null text counts as empty and gives the end id alone; a null source is
     served as the empty source; rows that repeat are packed again.
-    ``ids`` holds little-endian unsigned 32-bit integers.
+    ``ids`` holds little-endian unsigned 32-bit integers. A smaller ``max_cached``
+    saves memory in the Python workers and costs time; the ids are the same.
     """
-    encoded = _encoded(docs, tokenizer, end_id, doc_id, text, source)
+    small_batches(docs.sparkSession)
+    encoded = _encoded(docs, tokenizer, end_id, doc_id, text, source, max_cached)
     turns = _turns(encoded, weights, quantum)
     total = encoded.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
     tail = np.array(window_starts(total, window), np.int64)

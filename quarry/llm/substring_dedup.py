@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.staging import saved, text_or_empty
+from quarry.llm.staging import saved, small_batches, text_or_empty
 from quarry.llm.word_hashes import WordBatch, mixed, window_hashes, word_batches
 from quarry.session import read_table
 
@@ -119,6 +119,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, doc_id
     becomes empty. Rows with the same id do not remove each other's words, and
     a row without an id stays whole and removes nothing.
     """
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                        text_or_empty(text).alias("text"))
     rows = rows.withColumn("text_hash", F.xxhash64("text"))

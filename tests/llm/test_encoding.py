@@ -21,6 +21,13 @@ def test_ids_equal_one_call_over_the_whole_text(name, spark, odd):
         assert np.frombuffer(ours.encode(text), "<u4").tolist() == expected, text[:80]
 
 
+def test_full_cache_keeps_its_words():
+    encoder = TextEncoder(tokenizer_file("word_bpe_49k.json"), max_cached=2)
+    expected = [encoder.encode(text) for text in ("one two", "three four", "one three")]
+    assert set(encoder._words) == {"one", "two"}
+    assert expected[2] == encoder.encode("one") + encoder.encode("three")
+
+
 def test_token_bytes_add_up_to_the_text():
     encoder = TextEncoder(tokenizer_file("byte_bpe_50k.json"))
     text = "Ünï words,  and 日本 signs\n\n!"

@@ -1,8 +1,11 @@
 """The corpus pipeline on a small table: each stage removes what it should and nothing else."""
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from quarry.llm.staging import BATCH_CONF
 from tests.llm.conftest import prose
 
 
@@ -56,3 +59,18 @@ def test_empty_table(spark, sf001):
     for name, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.saved(stage(spark, docs, sf001), "empty")
         assert docs.count() == 0
+
+
+@pytest.mark.parametrize("name", ["language", "near_duplicates", "repeated_passages", "packing"])
+def test_long_texts_reach_python_in_small_batches(spark, sf001, name):
+    spark.conf.unset(BATCH_CONF)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(0)
+    dict(corpus_pipeline.STAGES)[name](spark, docs, sf001)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    texts = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("long text "), 1000).alias("text"))
+    found = [r.size for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 20_000_000 > 4 * max(found)
