@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.staging import saved, text_or_empty
+from quarry.llm.staging import saved, small_batches, text_or_empty
 from quarry.operators.relational import top_k_per_group
 from quarry.session import read_table
 
@@ -29,6 +29,8 @@ from quarry.session import read_table
 _PAIR_BITS = 1 << 27
 # Text bytes taken at once in a task.
 _BLOCK = 4 << 20
+# Grams that a task passes on at once.
+_GRAMS = 1 << 15
 # The products pass 64 bits.
 SCORE = "1000 * cast({a} as decimal(19)) * {n} div (cast({l} as decimal(19)) * {r})"
 _PIECE_END = re.compile(rb"[.,;:!?\n-\r]")
@@ -122,12 +124,13 @@ def _longest_grams(frequent: np.ndarray, longest: int):
                 last += alive
                 alive &= goes_on[np.minimum(last, len(last) - 1)]
             first = np.flatnonzero(goes_on)
-            text = words.text
-            found = [text[a:b] for a, b in zip(words.starts[first].tolist(),
-                                               words.ends[last[first]].tolist())]
-            yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([lang] * len(found), pa.string()),
-                "gram": pa.array(found, pa.binary()).cast(pa.string())})
+            text, starts, ends = words.text, words.starts[first], words.ends[last[first]]
+            for at in range(0, len(starts), _GRAMS):
+                found = [text[a:b] for a, b in zip(starts[at:at + _GRAMS].tolist(),
+                                                   ends[at:at + _GRAMS].tolist())]
+                yield pa.RecordBatch.from_pydict({
+                    "lang": pa.array([lang] * len(found), pa.string()),
+                    "gram": pa.array(found, pa.binary()).cast(pa.string())})
     return grams
 
 
@@ -136,6 +139,7 @@ def phrase_counts(texts: DataFrame, longest: int = 5, least: int = 100) -> tuple
 
     ``texts`` holds ``lang`` and ``text``, neither null. Phrases have two to ``longest`` words.
     """
+    small_batches(texts.sparkSession)
     words = saved(texts.mapInArrow(_count_words, "lang string, phrase string, n long")
                   .groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "word-counts")
     pairs = (texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))

@@ -3,8 +3,12 @@
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from quarry.llm import collocations as c
 from quarry.llm.collocations import collocations
+from quarry.llm.staging import BATCH_CONF
 
 TO_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -49,6 +53,19 @@ def test_long_texts_are_cut_between_pieces(spark, monkeypatch):
     assert all(p.rstrip(b" ")[-1:] in b".," for p in parts[:-1])
 
 
+def test_texts_and_grams_pass_in_small_batches(spark, odd_documents):
+    spark.conf.unset(BATCH_CONF)
+    collocations(odd_documents.limit(0))
+    assert spark.conf.get(BATCH_CONF) == "4m"
+
+    frequent = np.full(c._PAIR_BITS // 8 + 4096, 255, np.uint8)
+    texts = pa.RecordBatch.from_pydict({"lang": ["en"], "text": ["a b c d e f " * 20_000]})
+    grams = list(c._longest_grams(frequent, 5)([texts]))
+    assert sum(g.num_rows for g in grams) == 6 * 20_000 - 1
+    assert max(g.num_rows for g in grams) <= 40_000
+    assert grams[-1].column(1)[-1].as_py() == "e f"
+
+
 def test_scores_of_large_counts_are_exact(spark):
     a, n, l, r = 9_000_000_000, 16_000_000_000_000, 9_100_000_000, 9_200_000_000
     got = spark.range(1).selectExpr(c.SCORE.format(a=f"{a}L", n=f"{n}L", l=f"{l}L", r=f"{r}L")).first()[0]
